@@ -31,8 +31,9 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def with_audit_columns(staged: DataFrame, table: str,
-                       default_create: dt.datetime | Column | None = None) -> DataFrame:
-    """Staged rows in the dimension's shape.
+                       default_create: dt.datetime | Column | None = None,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows in the dimension's shape, plus the ``keep`` columns.
 
     ``create_dt`` takes the staged ``update_dt`` (NULL when staging has none),
     or ``default_create`` where that is NULL; ``update_dt`` is always NULL.
@@ -50,7 +51,7 @@ def with_audit_columns(staged: DataFrame, table: str,
             columns.append(F.lit(None).cast("timestamp_ntz").alias("update_dt"))
         else:
             columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return staged.select(*columns)
+    return staged.select(*columns, *keep)
 
 
 def insert_new(dim: DataFrame, staged: DataFrame, table: str,

@@ -55,4 +55,12 @@ def reference_sql(name: str) -> str:
     visit(name, ())
     ctes = [f"{dep} AS (\n{_body(_text(dep))}\n)" for dep in order[:-1]]
     body = _body(_text(name))
-    return f"WITH {', '.join(ctes)}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    lines = body.splitlines()
+    first = next(i for i, line in enumerate(lines) if not line.lstrip().startswith("--"))
+    if lines[first].lstrip().upper().startswith("WITH "):
+        # The statement has its own WITH: append its expressions to ours.
+        lines[first] = lines[first].lstrip()[len("WITH "):]
+        return f"WITH {', '.join(ctes)},\n" + "\n".join(lines)
+    return f"WITH {', '.join(ctes)}\n{body}"
