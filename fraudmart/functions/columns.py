@@ -32,14 +32,21 @@ def drop_kind(drop_file: str | Column) -> Column:
 
 
 def drop_date(drop_file: str | Column) -> Column:
-    """The business date written as ``DDMMYYYY`` in a drop's file name."""
-    digits = F.regexp_extract(col(drop_file), DROP_NAME, 2)
-    return F.to_date(F.when(digits != "", digits), "ddMMyyyy")
+    """The business date written as ``DDMMYYYY`` in a drop's file name.
+
+    The eight characters before the extension are parsed with plain string
+    functions (a regular expression per row costs several times more); a
+    name without a date gives NULL.
+    """
+    stem = F.substring_index(col(drop_file), ".", 1)
+    stamp = F.substring(stem, -8, 8)
+    named = (F.length(stem) > 9) & (F.substring(stem, -9, 1) == "_")
+    return F.when(named, F.try_to_date(stamp, "ddMMyyyy"))
 
 
 def point_decimal(text: str | Column) -> Column:
     """The text with every decimal comma replaced by a point."""
-    return F.regexp_replace(col(text), ",", ".")
+    return F.translate(col(text), ",", ".")
 
 
 def is_plain_decimal(text: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.columns import (
     expired_before, gap_hour_field, midnight, seconds_between)
 from fraudmart.operators.owners import card_owners, with_blacklist_flag
-from fraudmart.operators.sequence import DEFAULT_SPLIT_ROWS, Lag, with_lags
+from fraudmart.operators.sequence import DEFAULT_SPLIT_ROWS, HeavyKeys, Lag, with_lags
 
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
@@ -101,7 +101,8 @@ def expired_account(transactions: DataFrame, owner_rows: DataFrame,
 
 
 def hop_pairs(transactions: DataFrame, terminals: DataFrame,
-              split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = ()) -> DataFrame:
+              split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
+              heavy: HeavyKeys | None = None) -> DataFrame:
     """Successful transactions at known terminals, with the city and time of
     the card's previous such transaction."""
     listed = terminals.select(*by, F.col("terminal_id").alias("terminal"), "terminal_city")
@@ -111,12 +112,12 @@ def hop_pairs(transactions: DataFrame, terminals: DataFrame,
               .select(*by, "trans_id", "card_num", "trans_date", "terminal_city"))
     return with_lags(joined, [*by, "card_num"], "trans_date", ["trans_id", "terminal_city"],
                      [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date")],
-                     split_rows)
+                     split_rows, heavy)
 
 
 def city_hop(transactions: DataFrame, terminals: DataFrame, owner_rows: DataFrame,
              gap: str = "hour_field", split_rows: int = DEFAULT_SPLIT_ROWS,
-             by: tuple[str, ...] = ()) -> DataFrame:
+             by: tuple[str, ...] = (), heavy: HeavyKeys | None = None) -> DataFrame:
     """Rule 3: one card paying in two different cities within an hour.
 
     Each successful payment at a known terminal is compared with the card's
@@ -128,7 +129,7 @@ def city_hop(transactions: DataFrame, terminals: DataFrame, owner_rows: DataFram
     if gap not in GAPS:
         raise ValueError(f"gap must be one of {GAPS}, not {gap!r}")
     pairs = hop_pairs(transactions.where(F.col("card_num").isNotNull()), terminals,
-                      split_rows, by)
+                      split_rows, by, heavy)
     close = (gap_hour_field("prev_trans_date", "trans_date") == 0 if gap == "hour_field"
              else seconds_between("prev_trans_date", "trans_date") < 3600)
     fires = (F.col("prev_city").isNotNull() & F.col("terminal_city").isNotNull()
@@ -145,21 +146,21 @@ CARD_LAGS = [Lag("amt_1", "amt", 1), Lag("amt_2", "amt", 2), Lag("amt_3", "amt",
 
 
 def card_lags(transactions: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-              by: tuple[str, ...] = ()) -> DataFrame:
+              by: tuple[str, ...] = (), heavy: HeavyKeys | None = None) -> DataFrame:
     """Amounts, results and time of the previous three transactions per card.
 
     Rows are ordered by time (NULL last), then id; NULL cards form one card.
     """
     rows = transactions.select(*by, "trans_id", "card_num", "trans_date", "amt", "oper_result")
     return with_lags(rows, [*by, "card_num"], "trans_date", ["trans_id", "amt", "oper_result"],
-                     CARD_LAGS, split_rows)
+                     CARD_LAGS, split_rows, heavy)
 
 
 def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
                    pattern: tuple[str, str, str, str] = PROBING_PATTERN,
                    max_span: int = PROBING_MAX_SPAN,
                    split_rows: int = DEFAULT_SPLIT_ROWS,
-                   by: tuple[str, ...] = ()) -> DataFrame:
+                   by: tuple[str, ...] = (), heavy: HeavyKeys | None = None) -> DataFrame:
     """Rule 4: four consecutive transactions of a card with falling amounts.
 
     Oldest first, the four results must equal ``pattern``, each amount must be
@@ -167,7 +168,8 @@ def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
     ``max_span`` seconds after the first. Every firing fourth transaction is a
     row (overlapping runs each fire), joined to the card's owners.
     """
-    lagged = card_lags(transactions.where(F.col("card_num").isNotNull()), split_rows, by)
+    lagged = card_lags(transactions.where(F.col("card_num").isNotNull()), split_rows, by,
+                       heavy)
     oldest, second, third, last = pattern
     fires = ((F.col("result_3") == oldest) & (F.col("result_2") == second)
              & (F.col("result_1") == third) & (F.col("oper_result") == last)

@@ -52,39 +52,70 @@ def _null_safe_on(keys: list[str], prefix: str) -> Column:
     return cond
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """Keys with more rows than one task should sort, and their time range.
+
+    ``table`` has the key columns plus ``_t0``, ``_t1`` (time range) and
+    ``_nb`` (buckets to split into). It is collected to the driver, which is
+    safe: at most ``rows / split_rows`` keys can exceed ``split_rows``.
+    """
+    table: DataFrame
+    keys: int
+    buckets: int
+
+
+def heavy_keys(df: DataFrame, keys: str | list[str], time_col: str,
+               split_rows: int = DEFAULT_SPLIT_ROWS) -> HeavyKeys:
+    """Count rows per key (a partial aggregate) and keep the heavy keys.
+
+    The counts may come from a superset of the rows later windowed (such as
+    the raw lines before validation): the split only needs to be monotone in
+    time, so over-counting merely adds buckets.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    heavy = (df.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"),
+                  F.max(time_col).alias("_t1"))
+             .where(F.col("_n") > split_rows)
+             .select(*keys, "_t0", "_t1",
+                     (F.ceil(F.col("_n") / F.lit(split_rows)) * OVERSAMPLE)
+                     .cast("long").alias("_nb")))
+    rows = heavy.collect()
+    table = df.sparkSession.createDataFrame(rows, heavy.schema)
+    return HeavyKeys(table, len(rows), sum(r["_nb"] for r in rows) + len(rows))
+
+
 def with_lags(df: DataFrame, keys: str | list[str], time_col: str, tiebreak: list[str],
-              lags: list[Lag], split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+              lags: list[Lag], split_rows: int = DEFAULT_SPLIT_ROWS,
+              heavy: HeavyKeys | None = None) -> DataFrame:
     """Add the ``lags`` columns to ``df``.
 
     Rows sharing the ``keys`` values form one sequence, ordered by
     ``time_col`` (NULL last), then by the ``tiebreak`` columns. NULL key
-    values form a sequence of their own.
+    values form a sequence of their own. ``heavy`` may carry a profile
+    computed once for several calls; by default it is computed from ``df``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     depth = max(lag.offset for lag in lags)
     sources = sorted({lag.source for lag in lags})
 
-    heavy = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"),
-                  F.max(time_col).alias("_t1"))
-             .where(F.col("_n") > split_rows)
-             .select(*[F.col(k).alias("_h" + k) for k in keys], "_t0", "_t1",
-                     (F.ceil(F.col("_n") / F.lit(split_rows)) * OVERSAMPLE)
-                     .cast("long").alias("_nb")))
-    sizes = heavy.agg(F.count(F.lit(1)).alias("keys"),
-                      F.coalesce(F.sum("_nb"), F.lit(0)).alias("buckets")).first()
-    heavy_keys, buckets = sizes["keys"], sizes["buckets"] + sizes["keys"]
-    if heavy_keys == 0:
+    profile = heavy or heavy_keys(df, keys, time_col, split_rows)
+    heavy_keys_found, buckets = profile.keys, profile.buckets
+    heavy = profile.table.select(*[F.col(k).alias("_h" + k) for k in keys], "_t0", "_t1", "_nb")
+    if heavy_keys_found == 0:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({lag.name: F.lag(lag.source, lag.offset).over(w) for lag in lags})
 
-    joined_heavy = F.broadcast(heavy) if heavy_keys <= MAX_BROADCAST_ROWS else heavy
+    joined_heavy = F.broadcast(heavy) if heavy_keys_found <= MAX_BROADCAST_ROWS else heavy
     span = F.greatest(seconds_between("_t0", "_t1"), F.lit(0)) + 1
     offset = seconds_between("_t0", time_col)
+    split = F.least(F.greatest(F.floor(offset * F.col("_nb") / span), F.lit(0)),
+                    F.col("_nb") - 1)
     bucket = (F.when(F.col("_nb").isNull(), F.lit(0))
               .when(F.col(time_col).isNull(), F.col("_nb"))
-              .otherwise(F.least(F.floor(offset * F.col("_nb") / span), F.col("_nb") - 1)))
+              .otherwise(split))
     tagged = (df.join(joined_heavy, _null_safe_on(keys, "_h"), "left")
               .withColumn(_HEAVY, F.col("_nb").isNotNull())
               .withColumn(_BUCKET, bucket.cast("long"))

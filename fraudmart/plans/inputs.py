@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import date_lit, drop_date
 from fraudmart.operators import dimensions, owners, staging
+from fraudmart.operators.sequence import HeavyKeys, heavy_keys
 
 INPUT_TABLES = ("txn_drops", "terminal_drops", "blacklist_drops",
                 "src_clients", "src_accounts", "src_cards")
@@ -77,6 +78,12 @@ class MonthBatch:
     def transactions(self) -> DataFrame:
         return staging.stage_transactions(self.inputs["txn_drops"])
 
+    @cached_property
+    def heavy_cards(self) -> HeavyKeys:
+        """Cards too busy for one window task, profiled once from the raw
+        lines (card and time only) and shared by every sequence rule."""
+        return heavy_keys(self.inputs["txn_drops"], "card_num", "trans_date")
+
     @cached_property
     def clients(self) -> DataFrame:
         return dimensions.build_dimension(

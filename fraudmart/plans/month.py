@@ -181,14 +181,15 @@ def repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
 # Sequences ---------------------------------------------------------------------
 
 def card_lags(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.card_lags(stage_transactions(spark, folder)).select(
+    batch = month(spark, folder)
+    return rules.card_lags(batch.transactions, heavy=batch.heavy_cards).select(
         "trans_id", "card_num", "trans_date", "amt", "oper_result", "amt_1", "amt_2", "amt_3",
         "result_1", "result_2", "result_3", "trans_date_3")
 
 
 def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
-    pairs = rules.hop_pairs(batch.transactions, batch.terminals)
+    pairs = rules.hop_pairs(batch.transactions, batch.terminals, heavy=batch.heavy_cards)
     return pairs.select("trans_id", "card_num", "trans_date", "terminal_city", "prev_city",
                         "prev_trans_date",
                         F.timestamp_diff("SECOND", "prev_trans_date", "trans_date")
@@ -209,28 +210,31 @@ def fraud_expired_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
-    return rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows)
+    return rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows,
+                          heavy=batch.heavy_cards)
 
 
 def fraud_city_hop_elapsed(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
-    return rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows, gap="elapsed")
+    return rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows, gap="elapsed",
+                          heavy=batch.heavy_cards)
 
 
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
-    return rules.amount_probing(batch.transactions, batch.owner_rows)
+    return rules.amount_probing(batch.transactions, batch.owner_rows, heavy=batch.heavy_cards)
 
 
 def fraud_amount_probing_day_span(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
-    return rules.amount_probing(batch.transactions, batch.owner_rows, max_span=DAY_SPAN)
+    return rules.amount_probing(batch.transactions, batch.owner_rows, max_span=DAY_SPAN,
+                                heavy=batch.heavy_cards)
 
 
 def fraud_amount_probing_success_last(spark: SparkSession, folder: str) -> DataFrame:
     batch = month(spark, folder)
     return rules.amount_probing(batch.transactions, batch.owner_rows,
-                                pattern=rules.PROBING_SUCCESS_LAST)
+                                pattern=rules.PROBING_SUCCESS_LAST, heavy=batch.heavy_cards)
 
 
 def month_report(batch: MonthBatch) -> DataFrame:
@@ -239,8 +243,8 @@ def month_report(batch: MonthBatch) -> DataFrame:
     return report.fraud_report({
         "invalid_passport": rules.invalid_passport(tx, who, batch.blacklist),
         "expired_account": rules.expired_account(tx, who),
-        "city_hop": rules.city_hop(tx, batch.terminals, who),
-        "amount_probing": rules.amount_probing(tx, who),
+        "city_hop": rules.city_hop(tx, batch.terminals, who, heavy=batch.heavy_cards),
+        "amount_probing": rules.amount_probing(tx, who, heavy=batch.heavy_cards),
     }, batch.run_ts)
 
 
