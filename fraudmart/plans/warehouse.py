@@ -54,6 +54,24 @@ def create_tables(spark: SparkSession, database: str, root: str) -> list[str]:
     return list(WAREHOUSE)
 
 
+def recover_partitions(spark: SparkSession, database: str) -> None:
+    """Register in the catalog the date partitions written by path."""
+    for table in WAREHOUSE:
+        if table in DATED:
+            spark.catalog.recoverPartitions(f"`{database}`.`{table}`")
+
+
+def declared_columns(spark: SparkSession, database: str) -> DataFrame:
+    """The columns of the declared tables as Spark's catalog reports them."""
+    rows = []
+    for table in WAREHOUSE:
+        for position, c in enumerate(spark.catalog.listColumns(f"`{database}`.`{table}`"),
+                                     start=1):
+            rows.append((table, position, c.name, c.dataType, c.isPartition))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, "
+                                       "declared_type string, is_partition boolean")
+
+
 def table_catalog(spark: SparkSession) -> DataFrame:
     """The declared columns of every warehouse table, one row per column."""
     rows = []
