@@ -68,34 +68,36 @@ def _flag_listed(rows: DataFrame, blacklist: DataFrame, by: tuple[str, ...]) ->
 
 
 def invalid_passport(transactions: DataFrame, owner_rows: DataFrame,
-                     blacklist: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+                     blacklist: DataFrame, by: tuple[str, ...] = (),
+                     daily: DataFrame | None = None) -> DataFrame:
     """Rule 1: a successful payment on an expired or blacklisted passport.
 
     The passport is expired when ``passport_valid_to`` (NULL: never) is
     before the payment time, or listed when it equals a non-NULL blacklist
     entry whatever the entry's date. One row per (passport, fio, phone), at
     the earliest qualifying time. ``by`` names columns (such as the business
-    date) that split the input into independent runs of the rule.
+    date) that split the input into independent runs of the rule; ``daily``
+    may pass in :func:`daily_first_success` computed once for rules 1 and 2.
     """
+    daily = daily if daily is not None else daily_first_success(transactions, by)
     if by:
-        rows = _flag_listed(daily_first_success(transactions, by).join(owner_rows, "card_num"),
-                            blacklist, by)
+        rows = _flag_listed(daily.join(owner_rows, "card_num"), blacklist, by)
     else:
-        rows = daily_first_success(transactions).join(
-            with_blacklist_flag(owner_rows, blacklist), "card_num")
+        rows = daily.join(with_blacklist_flag(owner_rows, blacklist), "card_num")
     ts = F.when(F.col("blacklisted"), F.col("first_ts")).otherwise(
         _first_after("passport_valid_to"))
     return _per_person(rows.where(F.col("blacklisted") | ts.isNotNull()), ts, by)
 
 
 def expired_account(transactions: DataFrame, owner_rows: DataFrame,
-                    by: tuple[str, ...] = ()) -> DataFrame:
+                    by: tuple[str, ...] = (), daily: DataFrame | None = None) -> DataFrame:
     """Rule 2: a successful payment after the account's last valid day.
 
     NULL ``valid_to`` never fires. One row per (passport, fio, phone) however
     many accounts or cards are involved, at the earliest qualifying time.
     """
-    rows = daily_first_success(transactions, by).join(owner_rows, "card_num")
+    daily = daily if daily is not None else daily_first_success(transactions, by)
+    rows = daily.join(owner_rows, "card_num")
     ts = _first_after("valid_to")
     return _per_person(rows.where(ts.isNotNull()), ts, by)
 

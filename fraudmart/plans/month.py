@@ -240,9 +240,10 @@ def fraud_amount_probing_success_last(spark: SparkSession, folder: str) -> DataF
 def month_report(batch: MonthBatch) -> DataFrame:
     """All four rules over the month, in the report's shape."""
     tx, who = batch.transactions, batch.owner_rows
+    daily = rules.daily_first_success(tx)
     return report.fraud_report({
-        "invalid_passport": rules.invalid_passport(tx, who, batch.blacklist),
-        "expired_account": rules.expired_account(tx, who),
+        "invalid_passport": rules.invalid_passport(tx, who, batch.blacklist, daily=daily),
+        "expired_account": rules.expired_account(tx, who, daily=daily),
         "city_hop": rules.city_hop(tx, batch.terminals, who, heavy=batch.heavy_cards),
         "amount_probing": rules.amount_probing(tx, who, heavy=batch.heavy_cards),
     }, batch.run_ts)
