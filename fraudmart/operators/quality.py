@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import drop_date
+from fraudmart.operators import staging
 from fraudmart.operators.dimensions import DIMENSION_KEYS
 
 
@@ -99,3 +100,44 @@ def terminal_drop_changes(terminal_drops: DataFrame) -> DataFrame:
               .when(F.col("cities_before") != F.col("cities_after"), F.lit("moved")))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("business_date", "terminal_id", "change", "city_before", "city_after"))
+
+
+def quarantine_summary(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Rows set aside per input table, business date and reason.
+
+    Drops carry their business date; source extracts are read whole, so
+    their rows have none.
+    """
+    parts = [
+        staging.quarantine_transactions(inputs["txn_drops"])
+        .select(F.lit("txn_drops").alias("table_name"), "business_date", "reason"),
+        staging.terminal_rejects(inputs["terminal_drops"])
+        .select(F.lit("terminal_drops").alias("table_name"), "business_date",
+                F.lit("length").alias("reason")),
+        staging.blacklist_rejects(inputs["blacklist_drops"])
+        .select(F.lit("blacklist_drops").alias("table_name"), "business_date",
+                F.lit("length").alias("reason")),
+    ]
+    for table, rejects in (("src_clients", staging.client_rejects),
+                           ("src_accounts", staging.account_rejects),
+                           ("src_cards", staging.card_rejects)):
+        parts.append(rejects(inputs[table]).select(
+            F.lit(table).alias("table_name"), F.lit(None).cast("date").alias("business_date"),
+            F.lit("length").alias("reason")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return (rows.groupBy("table_name", "business_date", "reason")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def busy_cards(staged: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Cards holding at least ``min_percent`` percent of a business date's
+    transactions: the cards that make one window task heavy."""
+    per_card = (staged.where(F.col("card_num").isNotNull())
+                .groupBy("business_date", "card_num")
+                .agg(F.count(F.lit(1)).alias("transactions")))
+    per_day = staged.groupBy("business_date").agg(F.count(F.lit(1)).alias("day_total"))
+    return (per_card.join(per_day, "business_date")
+            .where(F.col("transactions") * 100 >= F.col("day_total") * min_percent)
+            .select("business_date", "card_num", "transactions", "day_total"))

@@ -255,3 +255,13 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return report.hit_counts(fraud_report(spark, folder))
+
+
+# Data-quality views of this library's own ----------------------------------------
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_summary(read_inputs(spark, folder))
+
+
+def busy_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.busy_cards(stage_transactions(spark, folder))

@@ -20,6 +20,7 @@ MONTH_QUERIES = [
     "city_hop_pairs", "fraud_invalid_passport", "fraud_expired_account", "fraud_city_hop",
     "fraud_city_hop_elapsed", "fraud_amount_probing", "fraud_amount_probing_day_span",
     "fraud_amount_probing_success_last", "fraud_report", "fraud_hit_counts",
+    "quarantine_summary", "busy_cards",
 ]
 FOLDERS = ["sf0.001", "odd"]
 
