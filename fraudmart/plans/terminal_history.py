@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudmart.operators import dimensions, staging
 from fraudmart.plans.inputs import drops_of, read_inputs
