@@ -7,7 +7,7 @@ import pytest
 
 from fraudmart.plans import month, nightly, terminal_history
 from fraudmart.plans.reference_sql import reference_sql
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 MONTH_QUERIES = [
     "stage_transactions", "quarantine_transactions", "stage_blacklist", "stage_terminals",
