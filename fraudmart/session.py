@@ -38,15 +38,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); jobs never fall back to a machine-local folder.
+    directory). A session without one falls back to a ``fraudmart-work``
+    folder in its SQL warehouse directory, the other location a session
+    names for shared tables; jobs never pick a machine-local temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach")
+        configured = f"{warehouse.rstrip('/')}/fraudmart-work"
     return configured.rstrip("/")
 
 
