@@ -1,0 +1,48 @@
+"""Amount parsing against a plain Python version on random invented text."""
+
+from __future__ import annotations
+
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+from fraudmart.functions.columns import is_plain_decimal, parse_amount
+
+PLAIN = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+LIMIT = Decimal("9999999999999999.99")
+
+
+def expected(text: str | None) -> Decimal | None:
+    """The amount a text stands for, or None when the row is set aside."""
+    if text is None:
+        return None
+    normalized = text.replace(",", ".")
+    if not PLAIN.fullmatch(normalized):
+        return None
+    value = Decimal(normalized).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return value if abs(value) <= LIMIT else None
+
+
+def invented_texts(n: int = 3000) -> list[str | None]:
+    rng = random.Random(11)
+    alphabet = "0123456789" * 4 + ",.-+ xн/д"
+    texts: list[str | None] = [None, "", "0", "-0,005", "0,005", "1,235", "1.234,5", "12,34,56",
+                               "1 234,50", "н/д", "-", "+5", "5.", ".5", "9999999999999999,99",
+                               "9999999999999999,995", "00000000000000000001,5"]
+    for _ in range(n):
+        texts.append("".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8))))
+        digits = "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 6)))
+        fraction = "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 4)))
+        texts.append(f"{rng.choice(['', '-', '+'])}{digits}{rng.choice([',', '.'])}{fraction}")
+    return texts
+
+
+def test_amounts_match_plain_python(spark):
+    texts = invented_texts()
+    df = spark.createDataFrame([(t,) for t in texts], "amount string")
+    for text, valid in df.select("amount", is_plain_decimal("amount")).collect():
+        assert valid == (expected(text) is not None), text
+    parsed = (df.where(is_plain_decimal("amount"))
+              .select("amount", parse_amount("amount").alias("amt")).collect())
+    for text, amt in parsed:
+        assert amt == expected(text), text
