@@ -1,12 +1,13 @@
-"""Amount parsing against a plain Python version on random invented text."""
+"""Amounts, times and drop dates against plain Python versions on invented input."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from fraudmart.functions.columns import is_plain_decimal, parse_amount
+from fraudmart.functions.columns import drop_date, is_plain_decimal, parse_amount, round_to_second
 
 PLAIN = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 LIMIT = Decimal("9999999999999999.99")
@@ -46,3 +47,22 @@ def test_amounts_match_plain_python(spark):
               .select("amount", parse_amount("amount").alias("amt")).collect())
     for text, amt in parsed:
         assert amt == expected(text), text
+
+
+def test_rounding_and_drop_dates_match_plain_python(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 2, 28, 23, 59, 58)
+    times = [start + dt.timedelta(microseconds=rng.randrange(0, 4_000_000)) for _ in range(2000)]
+    times += [dt.datetime(2024, 12, 31, 23, 59, 59, 500000), dt.datetime(2024, 3, 1, 0, 0, 0, 499999)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    for t, rounded in df.select("t", round_to_second("t")).collect():
+        whole = t.replace(microsecond=0)
+        assert rounded == (whole + dt.timedelta(seconds=1) if t.microsecond >= 500000 else whole)
+    # Made-up file names: well-formed drops, and names without a valid date.
+    names = ["transactions_01032024.txt", "terminals_29022024.xlsx", "passport_blacklist_31122023.xlsx",
+             "transactions_30022024.txt", "transactions_1032024.txt", "transactions01032024.txt",
+             "x.txt", "", None]
+    want = [dt.date(2024, 3, 1), dt.date(2024, 2, 29), dt.date(2023, 12, 31), None, None, None,
+            None, None, None]
+    files = spark.createDataFrame([(n,) for n in names], "f string")
+    assert [r[0] for r in files.select(drop_date("f")).collect()] == want
