@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart.operators import dimensions, staging
 from fraudmart.plans.inputs import drops_of, read_inputs
 from fraudmart.plans.nightly import drop_dates
+from fraudmart.schemas import WAREHOUSE
 from fraudmart.session import new_work_dir
 
 COMPLETED = "completed"
@@ -26,6 +27,13 @@ def _version_path(state_root: str, day: dt.date) -> str:
     return f"{state_root}/versions/business_date={day:%Y-%m-%d}"
 
 
+def _read_version(spark: SparkSession, state_root: str, day: dt.date) -> DataFrame:
+    """A day's written state; the schema is known, so no file footer is read
+    to infer it."""
+    schema = WAREHOUSE["dim_terminals"].schema
+    return spark.read.schema(schema).parquet(_version_path(state_root, day))
+
+
 def completed_days(spark: SparkSession, state_root: str) -> list[dt.date]:
     try:
         log = spark.read.parquet(f"{state_root}/{COMPLETED}")
@@ -44,7 +52,7 @@ def merge_terminal_days(spark: SparkSession, terminal_drops: DataFrame, state_ro
     dates = sorted(set(dates))
     done = set(completed_days(spark, state_root))
     finished = [d for d in dates if d in done]
-    state = (spark.read.parquet(_version_path(state_root, finished[-1])) if finished
+    state = (_read_version(spark, state_root, finished[-1]) if finished
              else dimensions.empty_table(spark, "dim_terminals"))
     steps = 0
     for day in dates:
@@ -58,7 +66,7 @@ def merge_terminal_days(spark: SparkSession, terminal_drops: DataFrame, state_ro
         merged.write.mode("overwrite").parquet(_version_path(state_root, day))
         (spark.createDataFrame([(day,)], "business_date date")
          .write.mode("append").parquet(f"{state_root}/{COMPLETED}"))
-        state = spark.read.parquet(_version_path(state_root, day))
+        state = _read_version(spark, state_root, day)
         steps += 1
     return state
 
