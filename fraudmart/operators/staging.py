@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudmart.functions.columns import (
     drop_date, drop_last_char, is_plain_decimal, longer_than, parse_amount,
     round_to_second, within_limits)
-from fraudmart.schemas import RAW_LIMITS
+from fraudmart.schemas import RAW_LIMITS, WAREHOUSE
 
 TRANSACTION_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_type", "amt",
                        "oper_result", "terminal", "business_date")
@@ -155,3 +156,26 @@ def length_violations(inputs: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the exact shape of a warehouse table, as an insert would make it.
+
+    Columns come in the table's order and are cast to its types, times are
+    rounded to the second, and a value longer than its ``varchar(n)`` column
+    fails the job with the table and column named: a guard for writes whose
+    rows were validated before, so that a breach is loud, never truncated.
+    Extra columns of ``df`` (such as a partition column) are kept at the end.
+    """
+    spec = WAREHOUSE[table]
+    columns = []
+    for c in spec.columns:
+        value = F.col(c.name).cast(c.dtype)
+        if isinstance(c.dtype, T.TimestampNTZType):
+            value = round_to_second(value)
+        if c.max_length:
+            value = F.when(longer_than(value, c.max_length), F.raise_error(F.concat(
+                F.lit(f"{table}.{c.name} longer than {c.max_length}: "), value))).otherwise(value)
+        columns.append(value.alias(c.name))
+    extra = [name for name in df.columns if name not in {c.name for c in spec.columns}]
+    return df.select(*columns, *extra)

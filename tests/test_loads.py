@@ -153,3 +153,20 @@ def test_terminal_merge_keeps_the_first_city(spark):
     state = dimensions.merge_terminal_day(state, day2, day2.select("terminal_id"))
     assert Counter((r["terminal_id"], r["terminal_city"]) for r in state.collect()) == Counter(
         [("t1", "A"), (None, "D")])
+
+
+def test_conform_shapes_rows_and_fails_loudly(spark):
+    rows = spark.createDataFrame(
+        [("P1", dt.datetime(2021, 3, 1, 10, 0, 0, 600000), "x", dt.date(2021, 3, 1))],
+        "passport_num string, entry_dt timestamp_ntz, extra string, business_date date")
+    out = staging.conform(rows.drop("extra"), "fact_passport_blacklist")
+    assert out.columns == ["passport_num", "entry_dt", "business_date"]
+    assert out.first()["entry_dt"] == dt.date(2021, 3, 1)
+    report = spark.createDataFrame(
+        [(dt.date(2021, 3, 1), "P" * 16, "F", "+1", "1", dt.date(2021, 3, 2))],
+        schemas.WAREHOUSE["rep_fraud"].schema)
+    with pytest.raises(Exception, match="rep_fraud.passport longer than 15"):
+        staging.conform(report, "rep_fraud").collect()
+    times = spark.createDataFrame([("dwh", "dim_cards", dt.datetime(2021, 3, 1, 23, 59, 59, 700000))],
+                                  schemas.WAREHOUSE["meta_proj"].schema)
+    assert staging.conform(times, "meta_proj").first()["max_update_dt"] == dt.datetime(2021, 3, 2)
