@@ -7,7 +7,7 @@ import random
 from collections import Counter
 
 from fraudmart import schemas
-from fraudmart.operators import quality, report
+from fraudmart.operators import owners, quality, report
 
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
 REPORT_SCHEMA = "event_dt date, passport string, fio string, phone string, event_type string"
@@ -49,3 +49,27 @@ def test_terminal_changes(spark):
         (D3, "t3", "removed", "C", None),
         (D3, "t4", "moved", "D", None),
     ])
+
+
+def test_orphans_name_the_first_missing_link(spark):
+    # Made-up cards: one fully owned, one without its account, one whose
+    # account has no client, and one with two rows of which one is owned.
+    cards = spark.createDataFrame([("c1", "a1"), ("c2", "a9"), ("c3", "a3"), ("c4", "a9"),
+                                   ("c4", "a1")], "card_num string, account_num string")
+    accounts = spark.createDataFrame([("a1", None, "k1"), ("a3", None, "k9")],
+                                     "account_num string, valid_to date, client string")
+    clients = spark.createDataFrame([("k1",)], "client_id string")
+    tx = spark.createDataFrame([("1", D1, "c1"), ("2", D1, "c2"), ("3", D1, "c3"), ("4", D1, "c4"),
+                                ("5", D1, "c5"), ("6", D1, None)],
+                               "trans_id string, business_date date, card_num string")
+    got = {r["trans_id"]: r["missing"] for r in owners.orphans(tx, cards, accounts, clients).collect()}
+    assert got == {"2": "account", "3": "client", "5": "card", "6": "card"}
+
+
+def test_duplicate_keys_count_rows_and_versions(spark):
+    dim = spark.createDataFrame([("c1", "a1", None, None), ("c1", "a1", None, None),
+                                 ("c1", "a2", None, None), ("c2", "a1", None, None),
+                                 (None, "a1", None, None), (None, "a1", None, None)],
+                                schemas.WAREHOUSE["dim_cards"].schema)
+    got = [tuple(r) for r in quality.duplicate_keys({"dim_cards": dim}).collect()]
+    assert got == [("dim_cards", "c1", 3, 2)]
