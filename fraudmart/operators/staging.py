@@ -20,13 +20,15 @@ TRANSACTION_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_type", "amt",
                        "oper_result", "terminal", "business_date")
 
 
-def _transaction_reason() -> Column:
+def _transaction_reason(txn_drops: DataFrame) -> Column:
+    """Why a raw transaction can't be loaded; a line read from text may bring its own reason."""
     limits = RAW_LIMITS["txn_drops"]
     too_long = F.lit(False)
     for name, limit in limits.items():
         too_long = too_long | longer_than(name, limit)
-    return (F.when(~is_plain_decimal("amount"), F.lit("amount"))
-            .when(too_long, F.lit("length")))
+    reason = (F.when(~is_plain_decimal("amount"), F.lit("amount"))
+              .when(too_long, F.lit("length")))
+    return F.coalesce("problem", reason) if "problem" in txn_drops.columns else reason
 
 
 def stage_transactions(txn_drops: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def stage_transactions(txn_drops: DataFrame) -> DataFrame:
     second, the decimal-comma amount becomes ``decimal(18,2)``, and
     ``business_date`` comes from the drop's file name.
     """
-    return (txn_drops.where(_transaction_reason().isNull())
+    return (txn_drops.where(_transaction_reason(txn_drops).isNull())
             .select(F.col("transaction_id").cast("string").alias("trans_id"),
                     round_to_second("trans_date").alias("trans_date"),
                     "card_num", "oper_type",
@@ -49,9 +51,10 @@ def quarantine_transactions(txn_drops: DataFrame) -> DataFrame:
     """Raw transaction rows that fail validation, with the reason.
 
     ``amount`` when the amount is no plain decimal number (checked first),
-    else ``length`` when a text column exceeds its warehouse column.
+    else ``length`` when a text column exceeds its warehouse column. Lines read from
+    text files may also be set aside as ``line`` or ``time``.
     """
-    return (txn_drops.withColumn("reason", _transaction_reason())
+    return (txn_drops.withColumn("reason", _transaction_reason(txn_drops))
             .where(F.col("reason").isNotNull())
             .select("transaction_id", "amount", "drop_file",
                     drop_date("drop_file").alias("business_date"), "reason"))

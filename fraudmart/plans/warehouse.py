@@ -85,8 +85,12 @@ def table_catalog(spark: SparkSession) -> DataFrame:
         T.StructField("data_type", T.StringType()), T.StructField("max_length", T.IntegerType())]))
 
 
-def write_dated(df: DataFrame, root: str, table: str) -> None:
-    """Replace the ``business_date`` partitions present in ``df``."""
+def write_dated(df: DataFrame, root: str, table: str, dates: list[dt.date]) -> None:
+    """Replace the partitions of ``dates``, those for which ``df`` has no rows too."""
+    stored = stored_dates(df.sparkSession, root, table)
+    for day in dates:
+        if day in stored:
+            write_date(df.limit(0), root, table, day)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("business_date").parquet(location(root, table)))
 
@@ -102,8 +106,32 @@ def write_whole(df: DataFrame, root: str, table: str) -> None:
     df.write.mode("overwrite").parquet(location(root, table))
 
 
+def stored_dates(spark: SparkSession, root: str, table: str) -> set[dt.date]:
+    """The dates that have a partition in a dated table; empty before the first write."""
+    try:
+        partitions = spark.read.schema("business_date date").parquet(location(root, table))
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return set()
+        raise
+    return {row[0] for row in partitions.select("business_date").distinct().collect()}
+
+
+def schema_of(table: str) -> T.StructType | None:
+    """The declared columns of a warehouse table, with its date; None for other tables."""
+    if table not in WAREHOUSE:
+        return None
+    fields = [T.StructField(c.name, c.dtype) for c in WAREHOUSE[table].columns]
+    if table in DATED:
+        fields.append(T.StructField("business_date", T.DateType()))
+    return T.StructType(fields)
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(location(root, table))
+    """A table with its declared columns, so that one without any rows yet can be read."""
+    schema = schema_of(table)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(location(root, table))
 
 
 def read_dates(spark: SparkSession, root: str, table: str,

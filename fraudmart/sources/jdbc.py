@@ -59,8 +59,9 @@ def read_source_table(spark: SparkSession, url: str, table: str,
     """
     columns = columns or SOURCE_COLUMNS[table]
     properties = dict(properties or {})
+    reader = spark.read.option("preferTimestampNTZ", True)
     if lower is None or upper is None:
-        bounds = spark.read.jdbc(
+        bounds = reader.jdbc(
             url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}) b",
             properties=properties).first()
         lower = lower or bounds["lo"] or dt.datetime(1970, 1, 1)
@@ -68,5 +69,5 @@ def read_source_table(spark: SparkSession, url: str, table: str,
         if upper <= lower:
             upper = lower + dt.timedelta(seconds=1)
     predicates = time_range_predicates(split_column, lower, upper, parts)
-    return (spark.read.jdbc(url, table, predicates=predicates, properties=properties)
+    return (reader.jdbc(url, table, predicates=predicates, properties=properties)
             .select(*columns))
