@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 DROP_NAME = r"^(.*)_([0-9]{8})\.[^.]*$"
 
 # A plain decimal number once every comma has become a point: optional sign,
-# digits, then optionally a point and more digits. Blanks anywhere fail.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# digits, then optionally a point and more digits. Blanks anywhere fail, and so
+# does a line break at the end.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # The type of the amount column.
 AMOUNT_TYPE = "decimal(18,2)"

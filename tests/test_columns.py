@@ -66,3 +66,8 @@ def test_rounding_and_drop_dates_match_plain_python(spark):
             None, None, None]
     files = spark.createDataFrame([(n,) for n in names], "f string")
     assert [r[0] for r in files.select(drop_date("f")).collect()] == want
+
+
+def test_an_amount_with_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("12,5",), ("12,5\n",)], "amount string")
+    assert [r[0] for r in df.select(is_plain_decimal("amount")).collect()] == [True, False]
