@@ -125,12 +125,13 @@ def with_lags(df: DataFrame, keys: str | list[str], time_col: str, tiebreak: lis
     whole = Window.partitionBy(*keys, _BUCKET)
     main = tagged.withColumns({
         _POS: F.row_number().over(w),
-        _SIZE: F.count(F.lit(1)).over(whole),
         **{lag.name: F.lag(lag.source, lag.offset).over(w) for lag in lags}})
 
-    # The first and last `depth` rows of every bucket of a heavy key.
-    compact = main.where(F.col(_HEAVY) & ((F.col(_POS) <= depth)
-                                          | (F.col(_POS) > F.col(_SIZE) - depth)))
+    # The first and last `depth` rows of every bucket of a heavy key. Only the rows of
+    # heavy keys pass a second window.
+    compact = tagged.where(_HEAVY).withColumns({
+        _POS: F.row_number().over(w), _SIZE: F.count(F.lit(1)).over(whole)}).where(
+        (F.col(_POS) <= depth) | (F.col(_POS) > F.col(_SIZE) - depth))
     cw = Window.partitionBy(*keys).orderBy(_BUCKET, _POS)
     fixes = (compact.select(*keys, _BUCKET, _POS, *sources)
              .withColumns({f"_fix_{lag.name}": F.lag(lag.source, lag.offset).over(cw)
@@ -150,6 +151,6 @@ def with_lags(df: DataFrame, keys: str | list[str], time_col: str, tiebreak: lis
     result = result.withColumns({
         lag.name: F.when(F.col("_fixed"), F.col(f"_fix_{lag.name}")).otherwise(F.col(lag.name))
         for lag in lags})
-    return result.drop(_BUCKET, _POS, _SIZE, _HEAVY, *["_f" + k for k in keys],
+    return result.drop(_BUCKET, _POS, _HEAVY, *["_f" + k for k in keys],
                        "_fbucket", "_fpos", "_fixed",
                        *[f"_fix_{lag.name}" for lag in lags])
