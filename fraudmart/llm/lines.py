@@ -64,7 +64,8 @@ def drop_repeated_chunks(docs: DataFrame, average: int = 3, long_line: int = 50,
         "hash", F.xxhash64("chunk"))
     often = settled(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
                     .select("hash"), "repeated-chunk-hashes")
-    held = settled(chunks.join(often, "hash"), "repeated-chunks")
+    # The large joins are planned alike at every size, so that their cost can be foreseen.
+    held = settled(chunks.join(often.hint("merge"), "hash"), "repeated-chunks")
     first = settled(held.groupBy("hash", "chunk").agg(
         F.min(F.struct("key", "print", "span")).alias("kept"), F.count("*").alias("n"))
         .where("n > 1").drop("n"), "first-chunks")
@@ -73,7 +74,7 @@ def drop_repeated_chunks(docs: DataFrame, average: int = 3, long_line: int = 50,
                    .select("key", "print", "span").distinct()
                    .groupBy("key", "print").agg(F.array_sort(F.collect_list("span")).alias("dropped")),
                    "dropped-chunks")
-    matched = rows.alias("r").join(gone.alias("g"), F.expr("r.key <=> g.key and r.print = g.print"),
+    matched = rows.alias("r").join(gone.hint("merge").alias("g"), F.expr("r.key <=> g.key and r.print = g.print"),
                                    "left").select("r.key", "r.text", "g.dropped")
     return matched.select(
         F.col("key").alias(key),
