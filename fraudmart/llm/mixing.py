@@ -106,7 +106,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
           -(-r["rows"] // GROUP)) for i, (r, g) in enumerate(zip(sources, goal))],
         "_source int, _name string, source_size long, target double, _ratio double, _groups long")
 
-    dealt = (docs.join(plan, docs[source].eqNullSafe(plan["_name"])).drop("_name")
+    # The driver holds the plan already, so it can go to every executor.
+    dealt = (docs.join(F.broadcast(plan), docs[source].eqNullSafe(plan["_name"])).drop("_name")
              .withColumn("_order", F.xxhash64(key, "size"))
              .withColumn("_group", F.pmod("_order", "_groups"))
              .withColumn("_chance", F.col("_ratio") - F.floor("_ratio")).withColumn("_slot", F.lit(0)))
