@@ -33,7 +33,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """
     last = F.lit((1 << 63) - 1)
     named = _enveloped(docs, "text").withColumn("id", F.struct(
-        F.coalesce("row.doc_id", last).alias("doc_id"), F.xxhash64("text").alias("text")))
+        F.coalesce("row.doc_id", last).alias("doc_id"), F.xxhash64("text").alias("text"))
+        .cast("struct<doc_id: long, text: long>"))  # as read back, so that one shuffle serves both
     groups = simhash.near_duplicates(named, shingle=4, distance=4, key="id")
     first = groups.where("id = component_id").select("id")
     return named.drop("text").join(first, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
