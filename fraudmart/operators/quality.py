@@ -7,7 +7,7 @@ terminals missing from the day's list, and day-over-day terminal changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import drop_date
@@ -141,3 +141,19 @@ def busy_cards(staged: DataFrame, min_percent: int = 1) -> DataFrame:
     return (per_card.join(per_day, "business_date")
             .where(F.col("transactions") * 100 >= F.col("day_total") * min_percent)
             .select("business_date", "card_num", "transactions", "day_total"))
+
+
+def terminal_city_history(terminal_drops: DataFrame) -> DataFrame:
+    """Each terminal's cities per business date, those before, and whether it moved.
+
+    ``previous_cities`` are those of the latest earlier date on which the terminal had any.
+    """
+    days = terminal_drops.groupBy("terminal_id", drop_date("drop_file").alias("business_date")).agg(
+        F.array_sort(F.collect_set("terminal_city")).alias("cities"))
+    earlier = Window.partitionBy("terminal_id").orderBy("business_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    known = F.size("cities") > 0
+    return days.withColumn(
+        "previous_cities", F.last(F.when(known, F.col("cities")), ignorenulls=True).over(earlier)
+    ).withColumn("moved", known & F.coalesce(F.col("cities") != F.col("previous_cities"),
+                                             F.lit(False)))

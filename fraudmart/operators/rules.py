@@ -55,7 +55,7 @@ def _per_person(hits: DataFrame, ts: F.Column, by: tuple[str, ...]) -> DataFrame
             .select(*by, "event_ts", "passport", "fio", "phone"))
 
 
-def _flag_listed(rows: DataFrame, blacklist: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def flag_listed(rows: DataFrame, blacklist: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """``blacklisted``: the passport is a non-NULL entry of the blacklist (of
     the same ``by`` values); repeated entries never multiply rows."""
     if not by:
@@ -81,7 +81,7 @@ def invalid_passport(transactions: DataFrame, owner_rows: DataFrame,
     """
     daily = daily if daily is not None else daily_first_success(transactions, by)
     if by:
-        rows = _flag_listed(daily.join(owner_rows, "card_num"), blacklist, by)
+        rows = flag_listed(daily.join(owner_rows, "card_num"), blacklist, by)
     else:
         rows = daily.join(with_blacklist_flag(owner_rows, blacklist), "card_num")
     ts = F.when(F.col("blacklisted"), F.col("first_ts")).otherwise(
@@ -104,17 +104,34 @@ def expired_account(transactions: DataFrame, owner_rows: DataFrame,
 
 def hop_pairs(transactions: DataFrame, terminals: DataFrame,
               split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
-              heavy: HeavyKeys | None = None) -> DataFrame:
+              heavy: HeavyKeys | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Successful transactions at known terminals, with the city and time of
-    the card's previous such transaction."""
+    the card's previous such transaction.
+
+    The ``carry`` columns of the transactions stay, each with its previous value in ``prev_<name>``.
+    """
     listed = terminals.select(*by, F.col("terminal_id").alias("terminal"), "terminal_city")
     joined = (_successful(transactions)
-              .select(*by, "trans_id", "trans_date", "card_num", "terminal")
+              .select(*by, "trans_id", "trans_date", "card_num", "terminal", *carry)
               .join(listed, [*by, "terminal"])
-              .select(*by, "trans_id", "card_num", "trans_date", "terminal_city"))
+              .select(*by, "trans_id", "card_num", "trans_date", "terminal_city", *carry))
     return with_lags(joined, [*by, "card_num"], "trans_date", ["trans_id", "terminal_city"],
-                     [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date")],
-                     split_rows, heavy)
+                     [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date"),
+                      *[Lag(f"prev_{c}", c) for c in carry]], split_rows, heavy)
+
+
+def firing_hops(transactions: DataFrame, terminals: DataFrame, gap: str = "hour_field",
+                split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
+                heavy: HeavyKeys | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The pairs of :func:`hop_pairs` that lie in two cities and less than an hour apart."""
+    if gap not in GAPS:
+        raise ValueError(f"gap must be one of {GAPS}, not {gap!r}")
+    pairs = hop_pairs(transactions.where(F.col("card_num").isNotNull()), terminals,
+                      split_rows, by, heavy, carry)
+    close = (gap_hour_field("prev_trans_date", "trans_date") == 0 if gap == "hour_field"
+             else seconds_between("prev_trans_date", "trans_date") < 3600)
+    return pairs.where(F.col("prev_city").isNotNull() & F.col("terminal_city").isNotNull()
+                       & (F.col("prev_city") != F.col("terminal_city")) & close)
 
 
 def city_hop(transactions: DataFrame, terminals: DataFrame, owner_rows: DataFrame,
@@ -128,16 +145,8 @@ def city_hop(transactions: DataFrame, terminals: DataFrame, owner_rows: DataFram
     under 3,600 seconds. One row per card at its first firing payment, then
     joined to the card's owners.
     """
-    if gap not in GAPS:
-        raise ValueError(f"gap must be one of {GAPS}, not {gap!r}")
-    pairs = hop_pairs(transactions.where(F.col("card_num").isNotNull()), terminals,
-                      split_rows, by, heavy)
-    close = (gap_hour_field("prev_trans_date", "trans_date") == 0 if gap == "hour_field"
-             else seconds_between("prev_trans_date", "trans_date") < 3600)
-    fires = (F.col("prev_city").isNotNull() & F.col("terminal_city").isNotNull()
-             & (F.col("prev_city") != F.col("terminal_city")) & close)
-    first_hits = (pairs.where(fires).groupBy(*by, "card_num")
-                  .agg(F.min("trans_date").alias("event_ts")))
+    first_hits = (firing_hops(transactions, terminals, gap, split_rows, by, heavy)
+                  .groupBy(*by, "card_num").agg(F.min("trans_date").alias("event_ts")))
     return (first_hits.join(owner_rows, "card_num")
             .select(*by, "event_ts", "card_num", "passport", "fio", "phone"))
 
@@ -148,14 +157,35 @@ CARD_LAGS = [Lag("amt_1", "amt", 1), Lag("amt_2", "amt", 2), Lag("amt_3", "amt",
 
 
 def card_lags(transactions: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-              by: tuple[str, ...] = (), heavy: HeavyKeys | None = None) -> DataFrame:
+              by: tuple[str, ...] = (), heavy: HeavyKeys | None = None,
+              carry: tuple[str, ...] = ()) -> DataFrame:
     """Amounts, results and time of the previous three transactions per card.
 
-    Rows are ordered by time (NULL last), then id; NULL cards form one card.
+    Rows are ordered by time (NULL last), then id; NULL cards form one card. The ``carry`` columns
+    stay, with their three previous values in ``<name>_1`` to ``<name>_3``.
     """
-    rows = transactions.select(*by, "trans_id", "card_num", "trans_date", "amt", "oper_result")
+    rows = transactions.select(*by, "trans_id", "card_num", "trans_date", "amt", "oper_result",
+                               *carry)
     return with_lags(rows, [*by, "card_num"], "trans_date", ["trans_id", "amt", "oper_result"],
-                     CARD_LAGS, split_rows, heavy)
+                     [*CARD_LAGS, *[Lag(f"{c}_{n}", c, n) for c in carry for n in (1, 2, 3)]],
+                     split_rows, heavy)
+
+
+def firing_probes(transactions: DataFrame, pattern: tuple[str, str, str, str] = PROBING_PATTERN,
+                  max_span: int = PROBING_MAX_SPAN, split_rows: int = DEFAULT_SPLIT_ROWS,
+                  by: tuple[str, ...] = (), heavy: HeavyKeys | None = None,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`card_lags` that end four transactions with falling amounts and the
+    results of ``pattern``, at most ``max_span`` seconds after the first."""
+    lagged = card_lags(transactions.where(F.col("card_num").isNotNull()), split_rows, by,
+                       heavy, carry)
+    oldest, second, third, last = pattern
+    return lagged.where(
+        (F.col("result_3") == oldest) & (F.col("result_2") == second)
+        & (F.col("result_1") == third) & (F.col("oper_result") == last)
+        & (F.col("amt_3") > F.col("amt_2")) & (F.col("amt_2") > F.col("amt_1"))
+        & (F.col("amt_1") > F.col("amt"))
+        & (seconds_between("trans_date_3", "trans_date") <= max_span))
 
 
 def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
@@ -170,15 +200,7 @@ def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
     ``max_span`` seconds after the first. Every firing fourth transaction is a
     row (overlapping runs each fire), joined to the card's owners.
     """
-    lagged = card_lags(transactions.where(F.col("card_num").isNotNull()), split_rows, by,
-                       heavy)
-    oldest, second, third, last = pattern
-    fires = ((F.col("result_3") == oldest) & (F.col("result_2") == second)
-             & (F.col("result_1") == third) & (F.col("oper_result") == last)
-             & (F.col("amt_3") > F.col("amt_2")) & (F.col("amt_2") > F.col("amt_1"))
-             & (F.col("amt_1") > F.col("amt"))
-             & (seconds_between("trans_date_3", "trans_date") <= max_span))
-    return (lagged.where(fires)
+    return (firing_probes(transactions, pattern, max_span, split_rows, by, heavy)
             .select(*by, F.col("trans_date").alias("event_ts"), "card_num")
             .join(owner_rows, "card_num")
             .select(*by, "event_ts", "card_num", "passport", "fio", "phone"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import full_name, ntz
-from fraudmart.operators import dimensions, owners, quality, report, rules, staging
+from fraudmart.operators import dimensions, evidence, owners, quality, report, rules, staging
 from fraudmart.plans.inputs import MonthBatch, earliest_business_date, read_inputs
 from fraudmart.sources.drops import drop_inventory
 
@@ -265,3 +265,19 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def busy_cards(spark: SparkSession, folder: str) -> DataFrame:
     return quality.busy_cards(stage_transactions(spark, folder))
+
+
+# Where a hit may come from --------------------------------------------------------
+
+def terminal_city_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.terminal_city_history(read_inputs(spark, folder)["terminal_drops"])
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals where cards paid before city-hop or probing fraud hit them."""
+    batch = month(spark, folder)
+    return evidence.purchase_points(
+        batch.transactions,
+        rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows,
+                       heavy=batch.heavy_cards),
+        rules.amount_probing(batch.transactions, batch.owner_rows, heavy=batch.heavy_cards))

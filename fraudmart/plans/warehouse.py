@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from fraudmart.schemas import WAREHOUSE, Table
 
 # Tables that hold one partition per business date.
-DATED = ("fact_transactions", "fact_passport_blacklist", "stg_terminals", "dim_terminals",
-         "rep_fraud", "quarantine_transactions", "quarantine_terminals",
-         "quarantine_blacklist")
+DATED = ("stg_transactions", "stg_blacklist", "stg_terminals", "fact_transactions",
+         "fact_passport_blacklist", "dim_terminals", "rep_fraud", "quarantine_transactions",
+         "quarantine_terminals", "quarantine_blacklist")
 PUBLISHED_LOG = "report_log"
 
 
@@ -140,6 +140,12 @@ def read_dates(spark: SparkSession, root: str, table: str,
     return read(spark, root, table).where(F.col("business_date").isin(list(dates)))
 
 
+def rows_by_date(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """``business_date`` and ``rows`` of a dated table; only file footers are read."""
+    return (spark.read.schema("business_date date").parquet(location(root, table))
+            .groupBy("business_date").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def published_dates(spark: SparkSession, root: str) -> set[dt.date]:
     """Business dates whose report partition was published."""
     try:
