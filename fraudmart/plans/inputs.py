@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +49,17 @@ def earliest_business_date(drops: DataFrame) -> dt.date:
     return earliest
 
 
+def drop_dates(*drops: DataFrame) -> list[dt.date]:
+    """The business dates present among some tables' drops (a small list)."""
+    return sorted({row[0] for table in drops
+                   for row in table.select(drop_date("drop_file")).distinct().collect()
+                   if row[0] is not None})
+
+
 def next_midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 
-@dataclass
 class MonthBatch:
     """Every transaction drop of the month as one batch.
 
@@ -63,16 +68,22 @@ class MonthBatch:
     ``run_ts`` (by default the midnight after ``snapshot_date``) stamps the
     report and dates cards that have no creation time.
     """
-    spark: SparkSession
-    inputs: dict[str, DataFrame]
-    snapshot_date: dt.date | None = None
-    run_ts: dt.datetime | None = None
-
-    def __post_init__(self):
-        if self.snapshot_date is None:
-            self.snapshot_date = latest_business_date(self.inputs["terminal_drops"])
-        if self.run_ts is None:
-            self.run_ts = next_midnight(self.snapshot_date)
+
+    def __init__(self, spark: SparkSession, inputs: dict[str, DataFrame],
+                 snapshot_date: dt.date | None = None, run_ts: dt.datetime | None = None):
+        self.spark, self.inputs = spark, inputs
+        if snapshot_date is not None:
+            self.snapshot_date = snapshot_date
+        if run_ts is not None:
+            self.run_ts = run_ts
+
+    @cached_property
+    def snapshot_date(self) -> dt.date:
+        return latest_business_date(self.inputs["terminal_drops"])
+
+    @cached_property
+    def run_ts(self) -> dt.datetime:
+        return next_midnight(self.snapshot_date)
 
     @cached_property
     def transactions(self) -> DataFrame:

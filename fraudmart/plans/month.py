@@ -1,21 +1,28 @@
 """Queries over the month of drops read as one batch.
 
 Each function takes a session and the folder holding the six raw inputs as
-Parquet, and returns a DataFrame; nothing is collected. The business-date
-defaults (the latest drop for terminals and the blacklist, its next midnight
-as run time) are derived from the drops themselves.
+Parquet, and returns a DataFrame. Only business dates and the busiest cards are
+collected. The business-date defaults (the latest drop for terminals and the
+blacklist, its next midnight as run time) are derived from the drops themselves.
+
+Queries that load a table write it to the warehouse folder ``root``, or to a new
+one, and return the table as read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import full_name, ntz
 from fraudmart.operators import dimensions, evidence, owners, quality, report, rules, staging
-from fraudmart.plans.inputs import MonthBatch, earliest_business_date, read_inputs
+from fraudmart.plans import warehouse as wh
+from fraudmart.plans.inputs import (
+    MonthBatch, drop_dates, earliest_business_date, read_inputs)
+from fraudmart.session import new_work_dir
 from fraudmart.sources.drops import drop_inventory
 
 DAY_SPAN = 86_400
@@ -28,34 +35,68 @@ def month(spark: SparkSession, folder: str, **options) -> MonthBatch:
     return MonthBatch(spark, read_inputs(spark, folder), **options)
 
 
+def _load(rows: DataFrame, root: str | None, table: str) -> DataFrame:
+    return wh.load(rows, root or new_work_dir(rows.sparkSession, table), table)
+
+
 # Staging ---------------------------------------------------------------------
 
-def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_transactions(read_inputs(spark, folder)["txn_drops"])
+def _load_drops(spark: SparkSession, folder: str, root: str | None, raw: str,
+                tables: dict[str, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
+    """Load what each function makes of the raw drops, one partition per business date."""
+    drops = read_inputs(spark, folder)[raw]
+    # Only a warehouse that is there already can hold partitions to clear.
+    dates = drop_dates(drops) if root else []
+    root = root or new_work_dir(spark, raw)
+    return [wh.load(make(drops), root, table, dates) for table, make in tables.items()]
+
+
+def _load_extract(spark: SparkSession, folder: str, root: str | None, raw: str,
+                  tables: dict[str, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
+    """Load what each function makes of a source extract, replacing the whole tables."""
+    extract = read_inputs(spark, folder)[raw]
+    root = root or new_work_dir(spark, raw)
+    return [wh.load(make(extract), root, table) for table, make in tables.items()]
 
 
-def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.quarantine_transactions(read_inputs(spark, folder)["txn_drops"])
+def stage_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The transaction fact."""
+    return _load_drops(spark, folder, root, "txn_drops", {
+        "fact_transactions": staging.stage_transactions})[0]
 
 
-def stage_blacklist(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_blacklist(read_inputs(spark, folder)["blacklist_drops"])
+def quarantine_transactions(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
+    """The lines that the transaction fact leaves out; they go beside it in the same ``root``."""
+    return _load_drops(spark, folder, root, "txn_drops", {
+        "quarantine_transactions": staging.quarantine_transactions})[0]
 
 
-def stage_terminals(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_terminals(read_inputs(spark, folder)["terminal_drops"])
+def stage_blacklist(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load_drops(spark, folder, root, "blacklist_drops", {
+        "fact_passport_blacklist": staging.stage_blacklist,
+        "quarantine_blacklist": staging.blacklist_rejects})[0]
 
 
-def stage_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_clients(read_inputs(spark, folder)["src_clients"])
+def stage_terminals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load_drops(spark, folder, root, "terminal_drops", {
+        "stg_terminals": staging.stage_terminals,
+        "quarantine_terminals": staging.terminal_rejects})[0]
 
 
-def stage_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_accounts(read_inputs(spark, folder)["src_accounts"])
+def stage_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load_extract(spark, folder, root, "src_clients", {
+        "stg_clients": staging.stage_clients, "quarantine_clients": staging.client_rejects})[0]
 
 
-def stage_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_cards(read_inputs(spark, folder)["src_cards"])
+def stage_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load_extract(spark, folder, root, "src_accounts", {
+        "stg_accounts": staging.stage_accounts, "quarantine_accounts": staging.account_rejects})[0]
+
+
+def stage_cards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load_extract(spark, folder, root, "src_cards", {
+        "stg_cards": staging.stage_cards, "quarantine_cards": staging.card_rejects})[0]
 
 
 def length_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,29 +112,37 @@ def select_drops(spark: SparkSession, folder: str,
 
 # Dimensions ------------------------------------------------------------------
 
-def dim_clients_build(spark: SparkSession, folder: str) -> DataFrame:
-    return month(spark, folder).clients
+def dim_clients_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load(month(spark, folder).clients, root, "dim_clients")
 
 
-def dim_accounts_build(spark: SparkSession, folder: str) -> DataFrame:
-    return month(spark, folder).accounts
+def dim_accounts_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load(month(spark, folder).accounts, root, "dim_accounts")
 
 
-def dim_cards_build(spark: SparkSession, folder: str) -> DataFrame:
-    return month(spark, folder).cards
+def dim_cards_build(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None,
+                    root: str | None = None) -> DataFrame:
+    return _load(month(spark, folder, run_ts=run_ts).cards, root, "dim_cards")
 
 
 def dim_terminals_build(spark: SparkSession, folder: str,
-                        business_date: dt.date | None = None) -> DataFrame:
-    return month(spark, folder, snapshot_date=business_date).terminals
+                        business_date: dt.date | None = None,
+                        root: str | None = None) -> DataFrame:
+    return _load(month(spark, folder, snapshot_date=business_date).terminals, root,
+                 "dim_terminals")
 
 
-def dim_insert_new(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged cards merged into the cards created before 2023."""
-    batch = month(spark, folder)
+def dim_insert_new(spark: SparkSession, folder: str,
+                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """Staged cards merged into the cards created before 2023.
+
+    The new state always goes to a new folder, never over the table that it is made from.
+    """
+    batch = month(spark, folder, run_ts=run_ts)
     existing = batch.cards.where(F.col("create_dt") < ntz(EXISTING_CARDS_BEFORE))
     staged = staging.stage_cards(batch.inputs["src_cards"])
-    return dimensions.insert_new(existing, staged, "dim_cards", batch.run_ts)
+    return _load(dimensions.insert_new(existing, staged, "dim_cards", batch.run_ts), None,
+                 "dim_cards")
 
 
 def dim_delete_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +155,7 @@ def dim_delete_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_marks(spark: SparkSession, folder: str,
-               business_date: dt.date | None = None) -> DataFrame:
+               business_date: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Seed the four marks, then advance each from its own staging rows."""
     batch = month(spark, folder, snapshot_date=business_date)
     tables = list(dimensions.DIMENSION_KEYS)
@@ -119,7 +168,7 @@ def load_marks(spark: SparkSession, folder: str,
     }
     for table in tables:
         meta = dimensions.advance_mark(meta, staged[table], table)
-    return meta
+    return _load(meta, root, "meta_proj")
 
 
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,8 +298,9 @@ def month_report(batch: MonthBatch) -> DataFrame:
     }, batch.run_ts)
 
 
-def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
-    return month_report(month(spark, folder))
+def fraud_report(spark: SparkSession, folder: str,
+                 run_ts: dt.datetime | None = None) -> DataFrame:
+    return month_report(month(spark, folder, run_ts=run_ts))
 
 
 def fraud_hit_counts(spark: SparkSession, folder: str) -> DataFrame:

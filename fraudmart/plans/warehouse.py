@@ -106,6 +106,20 @@ def write_whole(df: DataFrame, root: str, table: str) -> None:
     df.write.mode("overwrite").parquet(location(root, table))
 
 
+def load(rows: DataFrame, root: str, table: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Write ``rows`` as a table and read them back.
+
+    Rows with a ``business_date`` replace the partitions of their dates, and those of ``dates``
+    too where no row is left; other rows replace the whole table.
+    """
+    if "business_date" in rows.columns:
+        write_dated(rows, root, table, dates or [])
+    else:
+        write_whole(rows, root, table)
+    return (rows.sparkSession.read.schema(rows.schema).parquet(location(root, table))
+            .select(*rows.columns))
+
+
 def stored_dates(spark: SparkSession, root: str, table: str) -> set[dt.date]:
     """The dates that have a partition in a dated table; empty before the first write."""
     try:
