@@ -1,8 +1,8 @@
-"""Repeated passages removed from texts, found as content-defined chunks of lines.
+"""Repeated passages removed from texts, found as windows over neighbouring lines.
 
-A rolling hash over the hashes of neighbouring lines decides where chunks end, so an
-inserted or deleted line shifts only the chunk around it. Chunks that other documents
-hold too are found by hash and compared byte by byte; the first one stays.
+Every two neighbouring lines form a window, so a repeated passage is found whole, wherever it
+begins and whatever stands around it. A window that another place holds too is known by the
+SHA-256 digest of its text; the first one stays.
 """
 
 from __future__ import annotations
@@ -13,32 +13,39 @@ from pyspark.sql import functions as F
 from fraudmart.llm.work import settled
 
 
-def _chunks(docs: DataFrame, average: int, long_line: int) -> DataFrame:
-    """One row per chunk: its document, first and last line, text and number of lines.
+def _windows(docs: DataFrame, long_line: int) -> DataFrame:
+    """One row per window: its document, first and last line, and digest.
 
-    A chunk ends after a line if the rolling hash of this line and the one before says so. A line
-    of at least ``long_line`` words is a chunk of its own: it is a whole paragraph.
+    A window reaches from a line with words to the next such line, blank lines between them
+    included. A line of at least ``long_line`` words is also a window of its own: it is a whole
+    paragraph.
     """
     # Exploding one-element arrays keeps the optimizer from computing them once per line.
     split = docs.select("key", "print", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    hashed = split.select("*", F.explode(F.array(F.expr("""
-        transform(lines, x -> struct(
-            xxhash64(x) as hash,
-            octet_length(x) >= 2 * {n} and regexp_count(x, '[^\\\\x20\\\\x09-\\\\x0D]+') >= {n} as long))
-        """.format(n=long_line)))).alias("marks"))
-    ended = hashed.select("*", F.explode(F.array(F.expr(f"""
-        filter(sequence(0, size(lines) - 1), i -> i = size(lines) - 1
-            or marks[i].long or marks[i + 1].long
-            or pmod(marks[i].hash ^ (shiftleft(marks[greatest(i - 1, 0)].hash, 1)
-                    | shiftrightunsigned(marks[greatest(i - 1, 0)].hash, 63)), {average}) = 0)
-        """))).alias("ends"))
-    spans = ended.select("key", "print", "lines", "marks", F.explode(F.expr("""
-        transform(ends, (e, i) -> struct(if(i = 0, 0, ends[greatest(i - 1, 0)] + 1) as first,
-                                         e as last))""")).alias("span"))
-    return spans.where("span.last > span.first or marks[span.first].long").select(
-        "key", "print", "span", F.expr(
-            "array_join(slice(lines, span.first + 1, span.last - span.first + 1), '\n')")
-        .alias("chunk"))
+    wordy = split.select("*", F.explode(F.array(F.expr(r"""
+        filter(sequence(0, size(lines) - 1), i -> lines[i] rlike '[^\\x20\\x09-\\x0D]')
+        """))).alias("wordy"))
+    spans = wordy.select("key", "print", "lines", F.explode(F.array(F.expr(r"""
+        concat(
+            filter(transform(wordy, (e, i) -> struct(e as first, get(wordy, i + 1) as last)),
+                   s -> s.last is not null),
+            transform(filter(wordy, e -> octet_length(lines[e]) >= 2 * {n} - 1
+                                 and regexp_count(lines[e], '[^\\x20\\x09-\\x0D]+') >= {n}),
+                      e -> struct(e as first, e as last)))
+        """.format(n=long_line)))).alias("spans"))
+    return spans.select("key", "print", F.explode(F.expr("""
+        transform(spans, s -> struct(s as span, unhex(sha2(cast(array_join(
+            slice(lines, s.first + 1, s.last - s.first + 1), '\n') as binary), 256)) as digest))
+        """)).alias("window")).select("key", "print", "window.*")
+
+
+def _merged(spans: str) -> Column:
+    """Sorted spans with those that overlap or touch made one."""
+    return F.expr(f"""
+        zip_with(
+            filter({spans}, (s, i) -> i = 0 or s.first > {spans}[greatest(i - 1, 0)].last + 1),
+            filter({spans}, (s, i) -> coalesce(get({spans}, i + 1).first > s.last + 1, true)),
+            (a, b) -> struct(a.first as first, b.last as last))""")
 
 
 def _without(spans: Column) -> Column:
@@ -47,33 +54,28 @@ def _without(spans: Column) -> Column:
         spans, lambda s: (i >= s["first"]) & (i <= s["last"]))), "\n")
 
 
-def drop_repeated_chunks(docs: DataFrame, average: int = 3, long_line: int = 50,
-                         key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, long_line: int = 50, key: str = "doc_id",
+                         text: str = "text") -> DataFrame:
     """``key``, the cleaned ``text``, ``n_dropped_lines`` and ``dropped`` for each document.
 
-    A chunk of two or more lines, or of one line with at least ``long_line`` words, stays at its
-    first place in the order of keys and lines and goes everywhere else. ``dropped`` has the first
-    and last line number of each removed chunk. Chunks have about ``average`` lines.
+    A passage of two or more lines with words, or of one line with at least ``long_line`` words,
+    stays at its first place in the order of keys and lines and goes everywhere else. ``dropped``
+    has the first and last line number of each removed passage.
 
     A null text stays null. Rows that are equal in key and text count as one document and are
     cleaned alike. A null key sorts first.
     """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"),
                        F.col(text).alias("text"))
-    chunks = _chunks(rows.where("text is not null"), average, long_line).withColumn(
-        "hash", F.xxhash64("chunk"))
-    often = settled(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-                    .select("hash"), "repeated-chunk-hashes")
-    # The large joins are planned alike at every size, so that their cost can be foreseen.
-    held = settled(chunks.join(often.hint("merge"), "hash"), "repeated-chunks")
-    first = settled(held.groupBy("hash", "chunk").agg(
+    windows = settled(_windows(rows.where("text is not null"), long_line), "line-windows")
+    first = settled(windows.groupBy("digest").agg(
         F.min(F.struct("key", "print", "span")).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"), "first-chunks")
-    gone = settled(held.join(first, ["hash", "chunk"])
+        .where("n > 1").drop("n"), "first-windows")
+    # The large joins are planned alike at every size, so that their cost can be foreseen.
+    gone = settled(windows.join(first.hint("merge"), "digest")
                    .where(~F.struct("key", "print", "span").eqNullSafe(F.col("kept")))
-                   .select("key", "print", "span").distinct()
-                   .groupBy("key", "print").agg(F.array_sort(F.collect_list("span")).alias("dropped")),
-                   "dropped-chunks")
+                   .groupBy("key", "print").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+                   .select("key", "print", _merged("spans").alias("dropped")), "dropped-passages")
     matched = rows.alias("r").join(gone.hint("merge").alias("g"), F.expr("r.key <=> g.key and r.print = g.print"),
                                    "left").select("r.key", "r.text", "g.dropped")
     return matched.select(

@@ -74,6 +74,20 @@ def test_a_passage_in_several_documents_stays_once(spark):
     assert [r.text for r in rows[5:]] == ODD
 
 
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    passages = [prose(700 + n, 12 * n).replace("\n", "\n\n" if n == 4 else "\n") for n in range(2, 7)]
+    texts = [f"{prose(i, 36)}\n{p}\n{prose(900 + i, 36)}" for i, p in enumerate(passages * 8)]
+    alone = prose(690, 12)
+    texts += [f"{prose(i, 24)}\n\n{alone}\n\n{prose(900 + i, 24)}" for i in range(100, 103)]
+    rows = drop_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows[:5]] == texts[:5] and [r.text for r in rows[40:]] == texts[40:]
+    for i in range(5, 40):
+        assert rows[i].text == f"{prose(i, 36)}\n{prose(900 + i, 36)}"
+        size = passages[i % 5].count("\n") + 1
+        assert rows[i].n_dropped_lines == size
+        assert [tuple(s) for s in rows[i].dropped] == [(3, 2 + size)]
+
+
 def test_languages_held_out(spark):
     words = {"aa": ("the", "thing", "with", "other"), "bb": ("das", "nicht", "schon", "über"),
              "cc": ("où", "cette", "leçon", "deux")}
