@@ -4,7 +4,7 @@ Plain rules reject very short and very repetitive texts. Beyond them, each
 document is a point of transformed statistics. Per language and source, the
 minimum covariance determinant gives a centre and a covariance that outliers do
 not distort; a document too far from the centre, by Mahalanobis distance, is
-rejected.
+rejected. Where a source has few documents, its language or the whole table gives them.
 """
 
 from __future__ import annotations
@@ -177,24 +177,30 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
 
     ``kept`` is false for a document that fails the plain rules or whose squared
     Mahalanobis distance exceeds ``farthest``. Documents of a language and source
-    with fewer than ``least_peers`` documents are compared with all such documents
-    of their language; where even those are fewer, the plain rules decide alone
-    and ``distance`` is null. A null language or source is a value like any other.
+    with fewer than ``least_peers`` documents are compared with their whole language,
+    and where even that has fewer, with all documents. A table with fewer than five
+    documents for each statistic allows no estimate: ``distance`` is null there, and
+    the plain rules decide. A null language or source is a value like any other.
     Equal rows get equal verdicts, and an empty table gives an empty result.
     """
-    named = docs.withColumn("peer", F.to_json(F.struct(F.col(lang).alias("l"),
-                                                       F.col(source).alias("s"))))
+    named = docs.withColumn("peer", F.concat(F.lit("source "), F.to_json(F.struct(
+        F.col(lang).alias("l"), F.col(source).alias("s")))))
     stats = (with_statistics(named, text).withColumn("base_failed", fails_rules())
              .withColumn("x", F.array(*_features())))
     points = settled(stats.where(~F.col("base_failed")).select(
-        "peer", F.to_json(F.struct(F.col(lang).alias("l"))).alias("wide"), "x"), "text-statistics")
+        "peer", F.concat(F.lit("language "), F.to_json(F.struct(F.col(lang).alias("l"))))
+        .alias("wide"), "x"), "text-statistics")
     sizes = points.groupBy("peer", "wide").count()
-    peers = settled(sizes.select("peer", F.when(F.col("count") >= least_peers, F.col("peer"))
-                                 .otherwise(F.col("wide")).alias("judged_as")), "peer-groups")
-    judged = points.join(peers, "peer").select(F.col("judged_as").alias("peer"), "x")
-    enough = judged.groupBy("peer").count().where(F.col("count") >= least_peers)
-    model = fit_peers(settled(judged.join(enough.select("peer"), "peer", "left_semi"),
-                              "peer-points"))
+    totals = sizes.groupBy("wide").agg(F.sum("count").alias("total"))
+    peers = settled(sizes.join(totals, "wide").select(
+        "peer", F.when(F.col("count") >= least_peers, F.col("peer"))
+        .when(F.col("total") >= least_peers, F.col("wide"))
+        .otherwise(F.lit("all")).alias("judged_as")), "peer-groups")
+    used = peers.select(F.col("judged_as").alias("peer")).distinct()
+    judged = settled(points.select(F.explode(F.array("peer", "wide", F.lit("all"))).alias("peer"), "x")
+                     .join(used, "peer", "left_semi"), "peer-points")
+    enough = judged.groupBy("peer").count().where(F.col("count") >= 5 * len(FEATURES))
+    model = fit_peers(judged.join(enough.select("peer"), "peer", "left_semi"))
     known = settled(peers.join(model.withColumnRenamed("peer", "judged_as"), "judged_as")
                     .select("peer", "centre", "inverse"), "peer-lookup")
     return (stats.join(known, "peer", "left").withColumn("distance", _distance())

@@ -43,6 +43,19 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert not any(kept[i] for i in range(300, len(kept)))
 
 
+def test_small_sources_and_rare_languages_are_judged_too(spark):
+    # Languages and sources here are made up: one large source, a small one, and a rare language.
+    good = [prose(i, 60 + i % 200) for i in range(300)]
+    junk = [" ".join(w + "$$$" for w in prose(900 + i, 90).split()) for i in range(4)]
+    docs = documents(spark, good + junk).withColumns({
+        "source": F.when(F.col("doc_id") % 100 == 0, "small").when(F.col("doc_id") > 301, "small")
+        .otherwise("large"),
+        "lang": F.when(F.col("doc_id").isin(5, 6, 300, 302), "rare").otherwise("en")})
+    rows = judge(docs).collect()
+    assert all(r.distance is not None for r in rows)
+    assert all(r.kept == (r.doc_id < 300) for r in rows)
+
+
 def test_few_documents_are_judged_by_the_plain_rules(spark):
     rows = judge(documents(spark, [prose(1, 80), "short", None])).orderBy("doc_id").collect()
     assert [r.kept for r in rows] == [True, False, False]
