@@ -10,6 +10,7 @@ rejected. Where a source has few documents, its language or the whole table give
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 # The transformed statistics, with the smallest spread each is taken to have. Without
 # it, a share that is zero in nearly every document would reject the first exception.
 FEATURES = {
-    "log_words": 0.5, "log_word_length": 0.1, "symbol_share": 0.04, "dup_line_share": 0.1,
-    "repeat_share": 0.1, "upper_share": 0.05, "digit_share": 0.05, "mark_share": 0.05,
+    "log_words": 0.5, "log_word_length": 0.05, "symbol_share": 0.02, "dup_line_share": 0.1,
+    "repeat_share": 0.1, "upper_share": 0.025, "digit_share": 0.07, "mark_share": 0.025,
 }
 
 _SYMBOLS = byte_table(b"#*$%&|<>")
@@ -160,23 +161,33 @@ def fit_peers(points: DataFrame, core: float = 0.75, steps: int = 3) -> DataFram
     model = settled(points.groupBy("peer").agg(
         F.array(*[F.percentile_approx(F.col("x")[i], 0.5, F.lit(1000)) for i in p])
         .alias("centre")).withColumn("inverse", spread), "peer-medians")
-    # A normal distribution's core has a smaller covariance than the whole; 1.6 makes
+    # A normal distribution's core has a smaller covariance than the whole; 1.3 makes
     # up for it at the share of three quarters and eight statistics.
     for _ in range(steps):
         far = points.join(model, "peer").select("peer", "x", _distance().alias("d"))
         cut = settled(far.groupBy("peer").agg(
             F.percentile_approx("d", core, F.lit(1000)).alias("cut")), "peer-cuts")
         near = far.join(cut, "peer").where(F.col("d") <= F.col("cut"))
-        model = _fit(_moments(near, ["peer"]), 1.6, "peer-models")
+        model = _fit(_moments(near, ["peer"]), 1.3, "peer-models")
     return model
 
 
+def farthest(ordinary: float) -> float:
+    """The squared distance within which this share of normally distributed points lies.
+
+    It is the chi-square quantile for the number of statistics, by Wilson and Hilferty's formula.
+    """
+    part = 2 / (9 * len(FEATURES))
+    return len(FEATURES) * (1 - part + NormalDist().inv_cdf(ordinary) * part ** 0.5) ** 3
+
+
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
-          least_peers: int = 200, farthest: float = 60.0) -> DataFrame:
+          least_peers: int = 200, ordinary: float = 0.999) -> DataFrame:
     """``docs`` plus their statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``kept`` is false for a document that fails the plain rules or whose squared
-    Mahalanobis distance exceeds ``farthest``. Documents of a language and source
+    Mahalanobis distance exceeds that of the share ``ordinary`` of normally
+    distributed points. Documents of a language and source
     with fewer than ``least_peers`` documents are compared with their whole language,
     and where even that has fewer, with all documents. A table with fewer than five
     documents for each statistic allows no estimate: ``distance`` is null there, and
@@ -205,5 +216,5 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
                     .select("peer", "centre", "inverse"), "peer-lookup")
     return (stats.join(known, "peer", "left").withColumn("distance", _distance())
             .withColumn("kept", ~F.col("base_failed")
-                        & (F.coalesce("distance", F.lit(0.0)) <= farthest))
+                        & (F.coalesce("distance", F.lit(0.0)) <= farthest(ordinary)))
             .drop("peer", "x", "centre", "inverse"))

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fraudmart.llm.quality import judge, with_statistics
+from fraudmart.llm.quality import farthest, judge, with_statistics
 from tests.llm.texts import ODD, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +56,16 @@ def test_small_sources_and_rare_languages_are_judged_too(spark):
     assert all(r.kept == (r.doc_id < 300) for r in rows)
 
 
+def test_slightly_symbol_filled_texts_are_outliers(spark):
+    assert abs(farthest(0.999) - 26.12) < 0.3  # as in tables of the chi-square distribution
+    good = [prose(i, 60 + i % 200) for i in range(300)]
+    # Made-up junk: about one character in twenty is a symbol.
+    junk = [" ".join(w + "$" * (k % 3 == 0) for k, w in enumerate(prose(900 + i, 150).split()))
+            for i in range(4)]
+    rows = judge(documents(spark, good + junk).withColumn("source", F.lit("s"))).collect()
+    assert all(r.kept == (r.doc_id < 300) for r in rows)
+
+
 def test_few_documents_are_judged_by_the_plain_rules(spark):
     rows = judge(documents(spark, [prose(1, 80), "short", None])).orderBy("doc_id").collect()
     assert [r.kept for r in rows] == [True, False, False]
