@@ -4,7 +4,7 @@ Documents are cut into overlapping passages. Passages and benchmark items become
 TF-IDF vectors over the items' telling words. A randomised singular value
 decomposition, summed up over all passages, gives the latent space in which items
 look for passages by cosine. The longest common subsequence of words and a check of
-the item's answer then confirm each find, so a paraphrase with other words in
+the item's answer, where it is known, then confirm each find, so a paraphrase with other words in
 between is found and a text on the same subject is not.
 """
 
@@ -213,8 +213,7 @@ def _latent(docs: DataFrame, text: str, names: list[int], texts: list[str],
     space = np.linalg.svd(image @ turn[:, strong] / np.sqrt(values[strong]), full_matrices=False)[0]
     vectors = items @ space
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    answered = [set(a) or set(t[:_TERMS // 4]) for a, t in zip(answered, telling)]
-    return _Items(names, words, answered, known, weights, space.astype(np.float32),
+    return _Items(names, words, list(map(set, answered)), known, weights, space.astype(np.float32),
                   vectors.astype(np.float32))
 
 
@@ -244,8 +243,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     """``docs`` plus ``leaks``, an array of the benchmark items in the text and their ``overlap``.
 
     An item is found if a passage near it in the latent space holds, in order, at least the share
-    ``overlap`` of its words, and half of the words of its answer. Without an ``answer`` column, an
-    item's rarest words stand for it. Upper case and punctuation don't matter.
+    ``overlap`` of its words, and half of the words of its answer, if an ``answer`` column gives one.
+    Upper case and punctuation don't matter.
 
     The benchmark is searched in parts of ``items_at_once``, which bounds what each task holds;
     every part reads all documents. Items without words are never found, nor is anything in a null

@@ -59,6 +59,20 @@ def test_leaks_are_found_and_paraphrased_ones_too(spark):
                                                   benchmark.limit(0)).collect())
 
 
+def test_a_leak_with_other_names_is_found(spark):
+    words = prose(800, 24).split()
+    item, told = list(words), list(words)
+    for at, name in zip((20, 14, 8, 2), ("Anora", "Belwick", "Corvane", "Deltish")):
+        item.insert(at, name)
+        told.insert(at, "someone")
+    texts = [prose(i, 150) for i in range(60)]
+    texts[2] += " " + " ".join(told)
+    texts[7] += " " + " ".join(reversed(words))
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    rows = with_leaks(documents(spark, texts), benchmark).collect()
+    assert [r.doc_id for r in rows if r.leaks] == [2]
+
+
 def test_a_passage_in_several_documents_stays_once(spark):
     passage = prose(77, 120)
     paragraph = " ".join(prose(78, 60).split())
