@@ -52,13 +52,15 @@ def _joined(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, key: str = "doc_id", repository: str = "doc_id",
-                 owner: str = "source", text: str = "text", most_owners: int = 2) -> DataFrame:
+                 owner: str = "source", text: str = "text", most_owners: int = 2,
+                 most_repositories: int = 10) -> DataFrame:
     """One row per document: ``key`` and its secrets.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count candidates with a telling form, and
     ``base_sha256`` digests their places. ``spans`` lists them with the ``mixed`` ones that only
-    one owner has. ``live_spans`` are those whose value at most ``most_owners`` owners hold, and
-    ``copied_spans`` the rest, found in many places. ``found`` has each span with its value and the
+    one owner has. ``live_spans`` are those whose value at most ``most_owners`` owners and
+    ``most_repositories`` repositories hold, and ``copied_spans`` the rest, found in many places. A
+    ``mixed`` value in more repositories is no secret, even under one owner. ``found`` has each span with its value and the
     number of owners and repositories that hold it.
 
     A null text has no secrets; a null owner or repository counts as one of its own. Equal rows
@@ -86,7 +88,8 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", repository: str = "doc_id
     held = settled(held.groupBy("hash", "owner").agg(F.count("*").alias("n")).groupBy("hash").agg(
         F.count("*").alias("owners"), F.sum("n").alias("repositories")), "secret-owners")
     known = each.withColumn("hash", F.sha2("span.value", 256)).join(held, "hash").where(
-        (F.col("span.kind") < 3) | (F.col("owners") == 1))
+        (F.col("span.kind") < 3)
+        | (F.col("owners") == 1) & (F.col("repositories") <= most_repositories))
     spans = known.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.kind", "span.end", "span.value", "owners", "repositories")))
         .alias("found"))
@@ -95,11 +98,12 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", repository: str = "doc_id
         "cast(array() as array<struct<start int, kind int, end int, value string, owners long, "
         "repositories long>>)"))
     only = lambda test: F.filter("found", test)
+    live = lambda s: (s["owners"] <= most_owners) & (s["repositories"] <= most_repositories)
     return rows.select("row", "key").join(spans, "row", "left").withColumn("found", found).select(
         F.col("key").alias(key),
         *[F.expr(f"cast(size(filter(found, s -> s.kind = {k})) as long)").alias(f"n_{KINDS[k]}")
           for k in range(3)],
         F.sha2(_joined(only(lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         _joined(F.col("found")).alias("spans"),
-        _joined(only(lambda s: s["owners"] <= most_owners)).alias("live_spans"),
-        _joined(only(lambda s: s["owners"] > most_owners)).alias("copied_spans"), "found")
+        _joined(only(live)).alias("live_spans"),
+        _joined(only(lambda s: ~live(s))).alias("copied_spans"), "found")

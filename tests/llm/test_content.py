@@ -38,6 +38,15 @@ def test_a_mixed_string_is_a_secret_of_one_owner_only(spark):
     assert {r.spans for r in scan_secrets(documents(spark, [value] * 3)).collect()} == {""}
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_copied(spark):
+    docs = documents(spark, [f"{COPIED} {'xY3' * 9}"] * 12 + [f"key {OWN}"] * 2).withColumn(
+        "source", F.lit("one"))
+    rows = scan_secrets(docs).orderBy("doc_id").collect()
+    assert all(r.live_spans == "" and r.copied_spans == r.spans == f"assign:0:{len(COPIED) - 1}"
+               for r in rows[:12])
+    assert all(r.live_spans == "access:4:24" and r.copied_spans == "" for r in rows[12:])
+
+
 def test_longest_common_subsequence():
     assert common_length([1, 2, 3, 4, 5], [9, 1, 3, 9, 4, 2]) == 3
     assert common_length([1, 1, 1], [1, 1]) == 2 and common_length([1], []) == 0
