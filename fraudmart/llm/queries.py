@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.llm import (bpe, credentials, language, leaks, lines, mixing, packing, quality,
-                           shards, simhash)
+                           shards, simhash, substrings)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages, model = language.fit(docs.where(~F.col("held_out")), vocabulary)
     return language.identify(docs.drop("lang"), languages, model, vocabulary).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the strings of 100 bytes that come earlier, too."""
+    found = substrings.drop_repeated_strings(_documents(spark, folder), length=100)
+    return found.select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, s) -> n + s.end - s.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
