@@ -78,11 +78,18 @@ def build_dimension(spark: SparkSession, staged: DataFrame, table: str,
     return with_audit_columns(staged, table, default_create)
 
 
-def delete_missing(dim: DataFrame, keys: DataFrame, table: str) -> DataFrame:
-    """Keep the rows whose key is NULL or appears in the ``keys`` snapshot."""
+def delete_missing(dim: DataFrame, keys: DataFrame, table: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the rows whose key is NULL or appears in the ``keys`` snapshot.
+
+    With ``by`` columns, such as the business date, each of their values has a snapshot of its own.
+    """
     key = DIMENSION_KEYS[table]
-    snapshot = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull())
-    return dim.where(F.col(key).isNull()).unionByName(dim.join(snapshot, key, "left_semi"))
+    snapshot = keys.select(*by, F.col([c for c in keys.columns if c not in by][0]).alias(key))
+    # A NULL among the keys lets one null-safe join keep the rows without a key as well.
+    some = keys.select(*by).distinct() if by else keys.sparkSession.range(1)
+    known = snapshot.union(some.select(*by, F.lit(None).cast(snapshot.schema[key].dataType))).alias("k")
+    return dim.alias("d").join(
+        known, [F.col(f"d.{c}").eqNullSafe(F.col(f"k.{c}")) for c in (*by, key)], "left_semi")
 
 
 def seed_marks(spark: SparkSession, meta: DataFrame, tables: list[str],

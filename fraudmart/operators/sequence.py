@@ -4,14 +4,13 @@
 One card here (a fleet card used everywhere) may hold a large share of all
 transactions, so a plain window would put that share on a single executor.
 
-:func:`with_lags` therefore splits every key with more than ``split_rows``
-rows into time buckets, computes the lags inside ``(key, bucket)`` windows,
-and repairs the first ``depth`` rows of each bucket, whose predecessors live
-in earlier buckets. The repair uses only the first and last ``depth`` rows of
-each bucket of the heavy keys: in that compact sequence a bucket's head rows
-are preceded by exactly their true predecessors, because the rows before a
-bucket's head are the tails of the buckets before it. Keys below the threshold
-take the plain path (bucket 0) with no extra work beyond one count per key.
+:func:`with_lags` therefore cuts every key with more than ``split_rows`` rows
+into parts of about that size, by rank in the key's own order. It computes the lags
+inside ``(key, part)`` windows and repairs the first ``depth`` rows of each part, whose
+predecessors live in earlier parts. The repair uses only the first and last ``depth`` rows
+of each part: in that compact sequence a part's head rows are preceded by exactly their
+true predecessors, because the rows before a part's head are the tails of the parts before
+it. Keys below the threshold are one part, with no extra work beyond one count per key.
 """
 
 from __future__ import annotations
@@ -21,12 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import seconds_between
-
 # Rows of one key a single window task should sort at most.
 DEFAULT_SPLIT_ROWS = 4_000_000
-# Buckets per split key are oversampled so bursts in time still give even tasks.
-OVERSAMPLE = 4
+# Rows of a busy key that are looked at to find where each of its parts ends.
+SAMPLED = 50
 # Heavy keys, and the repaired rows, are broadcast only below this count.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -54,36 +51,48 @@ def _null_safe_on(keys: list[str], prefix: str) -> Column:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Keys with more rows than one task should sort, and their time range.
+    """Keys with more rows than one task should sort, and where to cut them.
 
-    ``table`` has the key columns plus ``_t0``, ``_t1`` (time range) and
-    ``_nb`` (buckets to split into). It is collected to the driver, which is
-    safe: at most ``rows / split_rows`` keys can exceed ``split_rows``.
+    ``table`` has the key columns and ``_cuts``, the places in the key's order where a new
+    part begins. It is collected to the driver, which is safe: at most ``rows / split_rows``
+    keys can exceed ``split_rows``, and they have about as many parts.
     """
     table: DataFrame
     keys: int
     buckets: int
 
 
-def heavy_keys(df: DataFrame, keys: str | list[str], time_col: str,
+def _place(time_col: str, tie: str) -> Column:
+    """A row's place in its key's order, NULLs last, as a value that can be compared."""
+    return F.struct(F.col(time_col).isNull().alias("untimed"), F.col(time_col).alias("time"),
+                    F.col(tie).isNull().alias("unnamed"), F.col(tie).alias("tie"))
+
+
+def heavy_keys(df: DataFrame, keys: str | list[str], time_col: str, tie: str,
                split_rows: int = DEFAULT_SPLIT_ROWS) -> HeavyKeys:
-    """Count rows per key (a partial aggregate) and keep the heavy keys.
+    """Count rows per key (a partial aggregate) and find where to cut the heavy ones.
 
-    The counts may come from a superset of the rows later windowed (such as
-    the raw lines before validation): the split only needs to be monotone in
-    time, so over-counting merely adds buckets.
+    The cuts come from an even sample of the key's rows, in the order of ``time_col`` and
+    ``tie``, so a burst within one second and rows without a time are split as well. They may be
+    found in a superset of the rows later windowed (such as the raw lines before validation):
+    any cut is right, and only the sizes of the parts depend on it.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    heavy = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"),
-                  F.max(time_col).alias("_t1"))
-             .where(F.col("_n") > split_rows)
-             .select(*keys, "_t0", "_t1",
-                     (F.ceil(F.col("_n") / F.lit(split_rows)) * OVERSAMPLE)
-                     .cast("long").alias("_nb")))
-    rows = heavy.collect()
-    table = df.sparkSession.createDataFrame(rows, heavy.schema)
-    return HeavyKeys(table, len(rows), sum(r["_nb"] for r in rows) + len(rows))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > split_rows)
+    rows = counts.collect()
+    found = df.sparkSession.createDataFrame(rows, counts.schema)
+    if rows:
+        sampled = df.select(*keys, _place(time_col, tie).alias("_place")).where(
+            F.pmod(F.xxhash64("_place"), F.lit(max(split_rows // SAMPLED, 1))) == 0)
+        found = found.select(*[F.col(k).alias("_h" + k) for k in keys], "_n")
+        cuts = (sampled.join(F.broadcast(found), _null_safe_on(keys, "_h")).groupBy(*keys, "_n")
+                .agg(F.array_sort(F.collect_list("_place")).alias("_all"))
+                .select(*keys, F.expr(f"""filter(_all, (p, i) -> i > 0 and
+                    i * ceil(_n / {split_rows}) div size(_all) >
+                    (i - 1) * ceil(_n / {split_rows}) div size(_all))""").alias("_cuts")))
+        rows = cuts.collect()
+        found = df.sparkSession.createDataFrame(rows, cuts.schema)
+    return HeavyKeys(found, len(rows), sum(len(r["_cuts"]) + 1 for r in rows))
 
 
 def with_lags(df: DataFrame, keys: str | list[str], time_col: str, tiebreak: list[str],
@@ -92,34 +101,29 @@ def with_lags(df: DataFrame, keys: str | list[str], time_col: str, tiebreak: lis
     """Add the ``lags`` columns to ``df``.
 
     Rows sharing the ``keys`` values form one sequence, ordered by
-    ``time_col`` (NULL last), then by the ``tiebreak`` columns. NULL key
+    ``time_col``, then by the ``tiebreak`` columns, NULLs last in each. NULL key
     values form a sequence of their own. ``heavy`` may carry a profile
     computed once for several calls; by default it is computed from ``df``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    order = [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    order = [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
     depth = max(lag.offset for lag in lags)
     sources = sorted({lag.source for lag in lags})
 
-    profile = heavy or heavy_keys(df, keys, time_col, split_rows)
+    profile = heavy or heavy_keys(df, keys, time_col, tiebreak[0], split_rows)
     heavy_keys_found, buckets = profile.keys, profile.buckets
-    heavy = profile.table.select(*[F.col(k).alias("_h" + k) for k in keys], "_t0", "_t1", "_nb")
     if heavy_keys_found == 0:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({lag.name: F.lag(lag.source, lag.offset).over(w) for lag in lags})
 
+    heavy = profile.table.select(*[F.col(k).alias("_h" + k) for k in keys], "_cuts")
     joined_heavy = F.broadcast(heavy) if heavy_keys_found <= MAX_BROADCAST_ROWS else heavy
-    span = F.greatest(seconds_between("_t0", "_t1"), F.lit(0)) + 1
-    offset = seconds_between("_t0", time_col)
-    split = F.least(F.greatest(F.floor(offset * F.col("_nb") / span), F.lit(0)),
-                    F.col("_nb") - 1)
-    bucket = (F.when(F.col("_nb").isNull(), F.lit(0))
-              .when(F.col(time_col).isNull(), F.col("_nb"))
-              .otherwise(split))
-    tagged = (df.join(joined_heavy, _null_safe_on(keys, "_h"), "left")
-              .withColumn(_HEAVY, F.col("_nb").isNotNull())
-              .withColumn(_BUCKET, bucket.cast("long"))
-              .drop(*["_h" + k for k in keys], "_t0", "_t1", "_nb"))
+    place = _place(time_col, tiebreak[0])
+    part = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_place")))
+    tagged = (df.withColumn("_place", place).join(joined_heavy, _null_safe_on(keys, "_h"), "left")
+              .withColumn(_HEAVY, F.col("_cuts").isNotNull())
+              .withColumn(_BUCKET, F.when(F.col(_HEAVY), part).otherwise(0).cast("long"))
+              .drop(*["_h" + k for k in keys], "_cuts", "_place"))
 
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     whole = Window.partitionBy(*keys, _BUCKET)

@@ -1,12 +1,15 @@
 """Staging: raw drops and source extracts typed into warehouse shape.
 
-Each function returns the rows that load, and a matching ``*_rejects``
-function returns the rows set aside with the reason, so that every raw row is
-accounted for exactly once and a bad line never stops a nightly load.
+For each raw input one function gives the rows that load and another those that are set
+aside, so that every raw row is accounted for exactly once and a bad line never stops a
+nightly load. :func:`split` gives both from one parse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,90 @@ def _transaction_reason(txn_drops: DataFrame) -> Column:
     return F.coalesce("problem", reason) if "problem" in txn_drops.columns else reason
 
 
+class Outcome(NamedTuple):
+    """How raw rows are staged: which ones load, and the columns of those and of the others."""
+    loads: Column
+    staged: dict[str, Column]
+    aside: dict[str, Column]
+
+
+def _transactions(txn_drops: DataFrame) -> Outcome:
+    reason, day = _transaction_reason(txn_drops), drop_date("drop_file")
+    return Outcome(
+        reason.isNull(),
+        {"trans_id": F.col("transaction_id").cast("string"), "trans_date": round_to_second("trans_date"),
+         "card_num": F.col("card_num"), "oper_type": F.col("oper_type"), "amt": parse_amount("amount"),
+         "oper_result": F.col("oper_result"), "terminal": F.col("terminal"), "business_date": day},
+        {"transaction_id": F.col("transaction_id"), "amount": F.col("amount"),
+         "drop_file": F.col("drop_file"), "business_date": day, "reason": reason})
+
+
+def _drop_lines(raw: str, columns: tuple[str, ...]) -> Callable[[DataFrame], Outcome]:
+    def outcome(drops: DataFrame) -> Outcome:
+        day = {"business_date": drop_date("drop_file")}
+        return Outcome(within_limits(RAW_LIMITS[raw]), {c: F.col(c) for c in columns} | day,
+                       {c: F.col(c) for c in drops.columns} | day)
+    return outcome
+
+
+def _extract(raw: str, renamed: dict[str, str]) -> Callable[[DataFrame], Outcome]:
+    """Rows of a source extract; ``update_dt`` takes the source's ``create_dt``."""
+    def outcome(extract: DataFrame) -> Outcome:
+        return Outcome(within_limits(RAW_LIMITS[raw]), {new: F.col(old) for new, old in renamed.items()},
+                       {c: F.col(c) for c in extract.columns})
+    return outcome
+
+
+def _cards(src_cards: DataFrame) -> Outcome:
+    card = drop_last_char("card_num")
+    columns = {"card_num": card, "account_num": F.col("account"), "update_dt": F.col("create_dt")}
+    return Outcome(~longer_than(card, 20) & ~longer_than("account", 20), columns, columns)
+
+
+_CLIENT = ("client_id", "last_name", "first_name", "patronymic", "date_of_birth", "passport_num",
+           "passport_valid_to", "phone")
+OUTCOMES: dict[str, Callable[[DataFrame], Outcome]] = {
+    "txn_drops": _transactions,
+    "blacklist_drops": _drop_lines("blacklist_drops", ("passport_num", "entry_dt")),
+    "terminal_drops": _drop_lines("terminal_drops", (
+        "terminal_id", "terminal_type", "terminal_city", "terminal_address")),
+    "src_clients": _extract("src_clients", {c: c for c in _CLIENT} | {"update_dt": "create_dt"}),
+    "src_accounts": _extract("src_accounts", {
+        "account_num": "account", "valid_to": "valid_to", "client": "client", "update_dt": "create_dt"}),
+    "src_cards": _cards,
+}
+
+
+def staged(rows: DataFrame, raw: str) -> DataFrame:
+    """The rows of a raw input that load, in the shape of its staging table."""
+    outcome = OUTCOMES[raw](rows)
+    return rows.where(outcome.loads).select(*[c.alias(n) for n, c in outcome.staged.items()])
+
+
+def set_aside(rows: DataFrame, raw: str) -> DataFrame:
+    """The rows of a raw input that don't load."""
+    outcome = OUTCOMES[raw](rows)
+    return rows.where(~outcome.loads).select(*[c.alias(n) for n, c in outcome.aside.items()])
+
+
+class Split(NamedTuple):
+    """All rows of a raw input, parsed once. ``loads`` tells which ones load, and ``staged`` and
+    ``aside`` name the columns that count for them and for the others."""
+    rows: DataFrame
+    staged: list[str]
+    aside: list[str]
+
+
+def split(rows: DataFrame, raw: str) -> Split:
+    """The rows of :func:`staged` and :func:`set_aside` together, for one write."""
+    outcome = OUTCOMES[raw](rows)
+    judged = rows.withColumn("loads", outcome.loads)
+    names = {**outcome.staged, **outcome.aside}
+    values = [F.when(F.col("loads"), outcome.staged.get(n, F.lit(None)))
+              .otherwise(outcome.aside.get(n, F.lit(None))).alias(n) for n in names]
+    return Split(judged.select("loads", *values), list(outcome.staged), list(outcome.aside))
+
+
 def stage_transactions(txn_drops: DataFrame) -> DataFrame:
     """Valid raw transaction rows as typed fact rows, repeats kept.
 
@@ -38,13 +125,7 @@ def stage_transactions(txn_drops: DataFrame) -> DataFrame:
     second, the decimal-comma amount becomes ``decimal(18,2)``, and
     ``business_date`` comes from the drop's file name.
     """
-    return (txn_drops.where(_transaction_reason(txn_drops).isNull())
-            .select(F.col("transaction_id").cast("string").alias("trans_id"),
-                    round_to_second("trans_date").alias("trans_date"),
-                    "card_num", "oper_type",
-                    parse_amount("amount").alias("amt"),
-                    "oper_result", "terminal",
-                    drop_date("drop_file").alias("business_date")))
+    return staged(txn_drops, "txn_drops")
 
 
 def quarantine_transactions(txn_drops: DataFrame) -> DataFrame:
@@ -54,67 +135,44 @@ def quarantine_transactions(txn_drops: DataFrame) -> DataFrame:
     else ``length`` when a text column exceeds its warehouse column. Lines read from
     text files may also be set aside as ``line`` or ``time``.
     """
-    return (txn_drops.withColumn("reason", _transaction_reason(txn_drops))
-            .where(F.col("reason").isNotNull())
-            .select("transaction_id", "amount", "drop_file",
-                    drop_date("drop_file").alias("business_date"), "reason"))
+    return set_aside(txn_drops, "txn_drops")
 
 
 def stage_blacklist(blacklist_drops: DataFrame) -> DataFrame:
     """Blacklist rows in warehouse column order (passport first), repeats kept."""
-    return (blacklist_drops.where(within_limits(RAW_LIMITS["blacklist_drops"]))
-            .select("passport_num", "entry_dt",
-                    drop_date("drop_file").alias("business_date")))
+    return staged(blacklist_drops, "blacklist_drops")
 
 
 def blacklist_rejects(blacklist_drops: DataFrame) -> DataFrame:
-    return (blacklist_drops.where(~within_limits(RAW_LIMITS["blacklist_drops"]))
-            .withColumn("business_date", drop_date("drop_file")))
+    return set_aside(blacklist_drops, "blacklist_drops")
 
 
 def stage_terminals(terminal_drops: DataFrame) -> DataFrame:
     """Terminal snapshot lines within the length limits, unchanged."""
-    return (terminal_drops.where(within_limits(RAW_LIMITS["terminal_drops"]))
-            .select("terminal_id", "terminal_type", "terminal_city", "terminal_address",
-                    drop_date("drop_file").alias("business_date")))
+    return staged(terminal_drops, "terminal_drops")
 
 
 def terminal_rejects(terminal_drops: DataFrame) -> DataFrame:
-    return (terminal_drops.where(~within_limits(RAW_LIMITS["terminal_drops"]))
-            .withColumn("business_date", drop_date("drop_file")))
+    return set_aside(terminal_drops, "terminal_drops")
 
 
 def stage_clients(src_clients: DataFrame) -> DataFrame:
     """Client extract in warehouse shape; ``update_dt`` takes the source's
     ``create_dt`` and the source's own ``update_dt`` is dropped."""
-    return (src_clients.where(within_limits(RAW_LIMITS["src_clients"]))
-            .select("client_id", "last_name", "first_name", "patronymic",
-                    "date_of_birth", "passport_num", "passport_valid_to", "phone",
-                    F.col("create_dt").alias("update_dt")))
+    return staged(src_clients, "src_clients")
 
 
 def client_rejects(src_clients: DataFrame) -> DataFrame:
-    return src_clients.where(~within_limits(RAW_LIMITS["src_clients"]))
+    return set_aside(src_clients, "src_clients")
 
 
 def stage_accounts(src_accounts: DataFrame) -> DataFrame:
     """Account extract renamed to warehouse columns (``account_num``)."""
-    return (src_accounts.where(within_limits(RAW_LIMITS["src_accounts"]))
-            .select(F.col("account").alias("account_num"), "valid_to", "client",
-                    F.col("create_dt").alias("update_dt")))
+    return staged(src_accounts, "src_accounts")
 
 
 def account_rejects(src_accounts: DataFrame) -> DataFrame:
-    return src_accounts.where(~within_limits(RAW_LIMITS["src_accounts"]))
-
-
-def _cards_shaped(src_cards: DataFrame) -> DataFrame:
-    return src_cards.select(drop_last_char("card_num").alias("card_num"),
-                            F.col("account").alias("account_num"),
-                            F.col("create_dt").alias("update_dt"))
-
-
-_CARD_LIMITS = {"card_num": 20, "account_num": 20}
+    return set_aside(src_accounts, "src_accounts")
 
 
 def stage_cards(src_cards: DataFrame) -> DataFrame:
@@ -123,11 +181,11 @@ def stage_cards(src_cards: DataFrame) -> DataFrame:
     The last character goes whatever it is: the source pads card numbers
     with one blank, and a number stored without it loses a digit.
     """
-    return _cards_shaped(src_cards).where(within_limits(_CARD_LIMITS))
+    return staged(src_cards, "src_cards")
 
 
 def card_rejects(src_cards: DataFrame) -> DataFrame:
-    return _cards_shaped(src_cards).where(~within_limits(_CARD_LIMITS))
+    return set_aside(src_cards, "src_cards")
 
 
 def length_violations(inputs: dict[str, DataFrame]) -> DataFrame:

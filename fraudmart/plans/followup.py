@@ -31,7 +31,7 @@ LOADS = {
 
 
 def _loaded(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    tables = nightly.loaded_tables(spark, root, sorted(wh.published_dates(spark, root)))
+    tables = nightly.loaded_tables(lambda table: wh.read(spark, root, table))
     return {"transactions": tables.fact, "terminals": tables.terminals, "who": tables.who,
             "blacklist": tables.blacklist, "heavy": tables.busy}
 

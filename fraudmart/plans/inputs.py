@@ -16,6 +16,15 @@ INPUT_TABLES = ("txn_drops", "terminal_drops", "blacklist_drops",
                 "src_clients", "src_accounts", "src_cards")
 DROP_KINDS = {"txn_drops": "transactions", "terminal_drops": "terminals",
               "blacklist_drops": "passport_blacklist"}
+# Each raw input, with its staging table and the table of the rows set aside.
+STAGED = {
+    "txn_drops": ("stg_transactions", "quarantine_transactions"),
+    "blacklist_drops": ("stg_blacklist", "quarantine_blacklist"),
+    "terminal_drops": ("stg_terminals", "quarantine_terminals"),
+    "src_cards": ("stg_cards", "quarantine_cards"),
+    "src_accounts": ("stg_accounts", "quarantine_accounts"),
+    "src_clients": ("stg_clients", "quarantine_clients"),
+}
 
 
 def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -92,8 +101,8 @@ class MonthBatch:
     @cached_property
     def heavy_cards(self) -> HeavyKeys:
         """Cards too busy for one window task, profiled once from the raw
-        lines (card and time only) and shared by every sequence rule."""
-        return heavy_keys(self.inputs["txn_drops"], "card_num", "trans_date")
+        lines (card, time and id only) and shared by every sequence rule."""
+        return heavy_keys(self.inputs["txn_drops"], "card_num", "trans_date", "transaction_id")
 
     @cached_property
     def clients(self) -> DataFrame:

@@ -12,16 +12,16 @@ one, and return the table as read back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import full_name, ntz
 from fraudmart.operators import dimensions, evidence, owners, quality, report, rules, staging
+from fraudmart.operators.sequence import heavy_keys
 from fraudmart.plans import warehouse as wh
 from fraudmart.plans.inputs import (
-    MonthBatch, drop_dates, earliest_business_date, read_inputs)
+    STAGED, MonthBatch, earliest_business_date, read_inputs)
 from fraudmart.session import new_work_dir
 from fraudmart.sources.drops import drop_inventory
 
@@ -41,62 +41,56 @@ def _load(rows: DataFrame, root: str | None, table: str) -> DataFrame:
 
 # Staging ---------------------------------------------------------------------
 
-def _load_drops(spark: SparkSession, folder: str, root: str | None, raw: str,
-                tables: dict[str, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
-    """Load what each function makes of the raw drops, one partition per business date."""
-    drops = read_inputs(spark, folder)[raw]
-    # Only a warehouse that is there already can hold partitions to clear.
-    dates = drop_dates(drops) if root else []
-    root = root or new_work_dir(spark, raw)
-    return [wh.load(make(drops), root, table, dates) for table, make in tables.items()]
+def _stage(spark: SparkSession, folder: str, root: str | None, raw: str,
+           tables: tuple[str, str] | None = None) -> wh.Run:
+    """Load a raw input: the rows that fit and, beside them, those set aside."""
+    run = wh.Run(spark, root or new_work_dir(spark, raw))
+    run.write_split(staging.split(read_inputs(spark, folder)[raw], raw), *(tables or STAGED[raw]))
+    run.commit()
+    return run
 
 
-def _load_extract(spark: SparkSession, folder: str, root: str | None, raw: str,
-                  tables: dict[str, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
-    """Load what each function makes of a source extract, replacing the whole tables."""
-    extract = read_inputs(spark, folder)[raw]
-    root = root or new_work_dir(spark, raw)
-    return [wh.load(make(extract), root, table) for table, make in tables.items()]
+FACT = ("fact_transactions", "quarantine_transactions")
+
+
+def staged_month(spark: SparkSession, folder: str, **options) -> MonthBatch:
+    """The month's batch with its transactions staged first, so that several rules parse them once."""
+    batch = month(spark, folder, **options)
+    batch.transactions = _stage(spark, folder, None, "txn_drops", FACT).read(FACT[0])
+    batch.heavy_cards = heavy_keys(batch.transactions, "card_num", "trans_date", "trans_id")
+    return batch
 
 
 def stage_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The transaction fact."""
-    return _load_drops(spark, folder, root, "txn_drops", {
-        "fact_transactions": staging.stage_transactions})[0]
+    """The transaction fact; the lines that it leaves out are loaded with it."""
+    return _stage(spark, folder, root, "txn_drops", FACT).read(FACT[0])
 
 
 def quarantine_transactions(spark: SparkSession, folder: str,
                             root: str | None = None) -> DataFrame:
-    """The lines that the transaction fact leaves out; they go beside it in the same ``root``."""
-    return _load_drops(spark, folder, root, "txn_drops", {
-        "quarantine_transactions": staging.quarantine_transactions})[0]
+    """The lines that the transaction fact leaves out; the fact is loaded with them."""
+    return _stage(spark, folder, root, "txn_drops", FACT).read(FACT[1])
 
 
 def stage_blacklist(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _load_drops(spark, folder, root, "blacklist_drops", {
-        "fact_passport_blacklist": staging.stage_blacklist,
-        "quarantine_blacklist": staging.blacklist_rejects})[0]
+    tables = ("fact_passport_blacklist", "quarantine_blacklist")
+    return _stage(spark, folder, root, "blacklist_drops", tables).read(tables[0])
 
 
 def stage_terminals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _load_drops(spark, folder, root, "terminal_drops", {
-        "stg_terminals": staging.stage_terminals,
-        "quarantine_terminals": staging.terminal_rejects})[0]
+    return _stage(spark, folder, root, "terminal_drops").read("stg_terminals")
 
 
 def stage_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _load_extract(spark, folder, root, "src_clients", {
-        "stg_clients": staging.stage_clients, "quarantine_clients": staging.client_rejects})[0]
+    return _stage(spark, folder, root, "src_clients").read("stg_clients")
 
 
 def stage_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _load_extract(spark, folder, root, "src_accounts", {
-        "stg_accounts": staging.stage_accounts, "quarantine_accounts": staging.account_rejects})[0]
+    return _stage(spark, folder, root, "src_accounts").read("stg_accounts")
 
 
 def stage_cards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _load_extract(spark, folder, root, "src_cards", {
-        "stg_cards": staging.stage_cards, "quarantine_cards": staging.card_rejects})[0]
+    return _stage(spark, folder, root, "src_cards").read("stg_cards")
 
 
 def length_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +294,7 @@ def month_report(batch: MonthBatch) -> DataFrame:
 
 def fraud_report(spark: SparkSession, folder: str,
                  run_ts: dt.datetime | None = None) -> DataFrame:
-    return month_report(month(spark, folder, run_ts=run_ts))
+    return month_report(staged_month(spark, folder, run_ts=run_ts))
 
 
 def fraud_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +319,7 @@ def terminal_city_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     """Terminals where cards paid before city-hop or probing fraud hit them."""
-    batch = month(spark, folder)
+    batch = staged_month(spark, folder)
     return evidence.purchase_points(
         batch.transactions,
         rules.city_hop(batch.transactions, batch.terminals, batch.owner_rows,

@@ -5,5 +5,5 @@ SELECT trans_id, card_num, trans_date, amt, oper_result,
        lag(oper_result, 3) OVER w AS result_3, lag(trans_date, 3) OVER w AS trans_date_3
 FROM stage_transactions
 WINDOW w AS (PARTITION BY card_num
-             ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS FIRST, amt ASC NULLS FIRST,
-                      oper_result ASC NULLS FIRST)
+             ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST, amt ASC NULLS LAST,
+                      oper_result ASC NULLS LAST)

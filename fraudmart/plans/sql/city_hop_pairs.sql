@@ -7,4 +7,4 @@ FROM (SELECT t.trans_id, t.card_num, t.trans_date, d.terminal_city
       FROM stage_transactions t JOIN dim_terminals_build d ON t.terminal = d.terminal_id
       WHERE t.oper_result = 'SUCCESS') j
 WINDOW w AS (PARTITION BY card_num
-             ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS FIRST, terminal_city ASC NULLS FIRST)
+             ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST, terminal_city ASC NULLS LAST)

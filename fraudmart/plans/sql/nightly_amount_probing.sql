@@ -6,8 +6,8 @@ FROM (SELECT business_date, card_num, trans_date, amt, oper_result,
              lag(oper_result, 3) OVER w AS result_3, lag(trans_date, 3) OVER w AS trans_date_3
       FROM stage_transactions
       WINDOW w AS (PARTITION BY business_date, card_num
-                   ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS FIRST,
-                            amt ASC NULLS FIRST, oper_result ASC NULLS FIRST)) l
+                   ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST,
+                            amt ASC NULLS LAST, oper_result ASC NULLS LAST)) l
 JOIN owners o ON l.card_num = o.card_num
 WHERE l.result_3 = 'SUCCESS' AND l.result_2 = 'REJECT' AND l.result_1 = 'REJECT' AND l.oper_result = 'REJECT'
   AND l.amt_3 > l.amt_2 AND l.amt_2 > l.amt_1 AND l.amt_1 > l.amt

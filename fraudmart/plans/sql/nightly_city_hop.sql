@@ -9,8 +9,8 @@ FROM (SELECT business_date, card_num, min(trans_date) AS event_ts
                     ON t.terminal = n.terminal_id AND t.business_date = n.business_date
                   WHERE t.oper_result = 'SUCCESS') j
             WINDOW w AS (PARTITION BY business_date, card_num
-                         ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS FIRST,
-                                  terminal_city ASC NULLS FIRST)) p
+                         ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST,
+                                  terminal_city ASC NULLS LAST)) p
       WHERE card_num IS NOT NULL AND prev_city IS NOT NULL AND terminal_city IS NOT NULL
         AND prev_city <> terminal_city
         AND CAST(floor(date_diff('second', prev_ts, trans_date) / 3600.0) AS BIGINT) % 24 = 0

@@ -59,9 +59,23 @@ def test_split_lags_match_brute_force(spark, seed, split_rows):
 def test_profile_can_come_from_a_superset(spark):
     rows = invented_rows(5)
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id string, v int")
-    profile = heavy_keys(df, "k", "t", split_rows=5)
+    profile = heavy_keys(df, "k", "t", "id", split_rows=5)
     kept = df.where("v % 3 <> 0")
     got = with_lags(kept, "k", "t", ["id"], LAGS, split_rows=5, heavy=profile)
     result = Counter(tuple(r) for r in got.select("k", "t", "id", "v", "prev_v", "prev2_v",
                                                   "prev3_t").collect())
     assert result == brute_force([r for r in rows if r[3] % 3 != 0])
+
+
+def test_bursts_and_rows_without_a_time_are_split(spark):
+    # Invented rows: one key has 900 rows in one second, another 900 without a time.
+    rows = [(key, t, f"{i:04d}", i) for key, t in (("burst", START), ("late", None)) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id string, v int")
+    profile = heavy_keys(df, "k", "t", "id", split_rows=100)
+    assert profile.keys == 2 and profile.buckets == 18
+    cuts = {r["k"]: [int(c["tie"]) for c in r["_cuts"]] for r in profile.table.collect()}
+    for found in cuts.values():
+        assert max(b - a for a, b in zip([0, *found], [*found, 900])) < 250
+    got = with_lags(df, "k", "t", ["id"], LAGS, split_rows=100, heavy=profile)
+    assert Counter(tuple(r) for r in got.select("k", "t", "id", "v", "prev_v", "prev2_v", "prev3_t")
+                   .collect()) == brute_force(rows)
