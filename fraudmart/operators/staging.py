@@ -21,6 +21,7 @@ from fraudmart.schemas import RAW_LIMITS, WAREHOUSE
 
 TRANSACTION_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_type", "amt",
                        "oper_result", "terminal", "business_date")
+REJECT_COLUMNS = ("transaction_id", "amount", "drop_file", "business_date", "reason")
 
 
 def _transaction_reason(txn_drops: DataFrame) -> Column:
