@@ -8,7 +8,9 @@ corpus, by distinct repositories and owners, before the verdict on each.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,11 +38,12 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
     spans = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    base = sorted(spans)
+    spans.sort()
+    starts, reach = [s[0] for s in spans], list(accumulate((s[2] for s in spans), max, initial=0))
     for m in _MIXED.finditer(text):
         value = m[0]
         if any(map(str.isdigit, value)) and value.lower() != value != value.upper() and \
-                not any(start < m.end() and m.start() < end for start, _, end, _ in base):
+                reach[bisect_left(starts, m.end())] <= m.start():
             spans.append((m.start(), 3, m.end(), value))
     return sorted(spans)
 

@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 from fraudmart.llm.words import BLANKS, blocks, span_hashes, spans
 from fraudmart.llm.work import settled, with_batch_columns
 
-_LONGEST_PIECE = 8   # bytes
-_LONGEST_WORD = 24   # bytes; a longer word is scored in runs of this length
+_LONGEST_WORD = 24   # bytes; a longer one, as in scripts without blanks, is taken in runs
+_RUN = 8             # characters of such a run, 32 bytes at most
+_LONGEST_PIECE = 33  # bytes; a run and the blank before it
 _SLICE = 8192        # words that one forward pass covers
 
 
@@ -38,6 +39,20 @@ def pieces(path: str) -> np.ndarray:
     return np.sort(span_hashes(np.frombuffer(b"".join(tokens), np.uint8), starts, ends))
 
 
+def in_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words at these places, long ones cut into runs of whole characters."""
+    if not len(starts) or (ends - starts).max() <= _LONGEST_WORD:
+        return starts, ends
+    places = np.flatnonzero((data & 0xC0) != 0x80)
+    word = np.searchsorted(starts, places, side="right") - 1
+    inside = (word >= 0) & (places < ends[word])
+    places, word = places[inside], word[inside]
+    nth = np.arange(len(places)) - np.searchsorted(word, word)
+    first = np.where((ends - starts)[word] > _LONGEST_WORD, nth % _RUN == 0, nth == 0)
+    begins, word = places[first], word[first]
+    return begins, np.minimum(np.append(begins[1:], ends[-1]), ends[word])
+
+
 class Lattice:
     """All pieces of the vocabulary in each of some words, by their places.
 
@@ -109,7 +124,9 @@ def fit(labelled: DataFrame, vocabulary_path: str, per_language: int = 2000, rou
         rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
         .select(F.array_position(F.array(*map(F.lit, languages)), F.col(lang)).cast("int").alias("l"),
                 F.explode(F.split(F.lower(text), r"[\x20\x09-\x0D]+")).alias("word"))
-        .where(F.octet_length("word").between(1, _LONGEST_WORD)).groupBy("l", "word").count(),
+        .select("l", F.explode(F.when(F.octet_length("word") <= _LONGEST_WORD, F.array("word")).otherwise(
+            F.regexp_extract_all("word", F.lit(f"(?s).{{1,{_RUN}}}"), F.lit(0)))).alias("word"))
+        .where("word <> ''").groupBy("l", "word").count(),
         "language-words")
 
     known = len(pieces(vocabulary_path))
@@ -152,11 +169,7 @@ def identify(docs: DataFrame, languages: list[str], model: np.ndarray, vocabular
     def score(block) -> tuple[np.ndarray, np.ndarray]:
         known = pieces(vocabulary_path)
         starts, ends = spans(block, BLANKS)
-        runs = -(-(ends - starts) // _LONGEST_WORD)
-        if runs.max(initial=0) > 1:
-            nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-            starts = np.repeat(starts, runs) + nth * _LONGEST_WORD
-            ends = np.minimum(np.repeat(ends, runs), starts + _LONGEST_WORD)
+        starts, ends = in_runs(block.data, starts, ends)
         _, first, word = np.unique(span_hashes(block.data, starts, ends),
                                    return_index=True, return_inverse=True)
         order = np.argsort((ends - starts)[first], kind="stable")

@@ -38,7 +38,16 @@ class _Words(NamedTuple):
 
 
 def _words(block: Block) -> _Words:
+    """Runs of letters and digits; characters of three bytes or more, as in scripts without blanks,
+    are words of their own."""
+    wide = np.flatnonzero(block.data >= 0xE0)
     starts, ends = spans(block, _GAPS)
+    if len(wide):
+        after = wide + 3 + (block.data[wide] >= 0xF0)
+        run = np.searchsorted(starts, wide, side="right") - 1
+        after = after[after < ends[run]]
+        starts, ends = np.union1d(starts, np.union1d(wide, after)), np.union1d(ends, np.union1d(wide, after))
+        ends = ends[np.searchsorted(ends, starts, side="right")]
     return _Words(span_hashes(block.data, starts, ends), np.searchsorted(starts, block.bounds))
 
 
@@ -140,9 +149,43 @@ def _total(docs: DataFrame, text: str, make: Callable[[_Words], np.ndarray],
     return total
 
 
+class _Part(NamedTuple):
+    """A part of a benchmark item that is searched for, with the words of the whole item."""
+    name: int | None
+    part: list[int]
+    words: list[int]
+    answer: set[int]
+
+
+def _parts(name: int | None, words: list[int], answer: set[int]) -> list[_Part]:
+    """Parts as long as a passage, so that each has telling words enough to be found."""
+    cuts = [*range(0, max(len(words) - _STEP, 1), 2 * _STEP)]
+    return [_Part(name, words[a:b], words, answer) for a, b in zip(cuts, [*cuts[1:], len(words)])]
+
+
+def _verbatim(words: _Words, items: dict[int, list[_Part]]) -> Iterator[tuple[int, _Part]]:
+    """Rows that hold an item with too few different words to have telling ones, word for word."""
+    hashes = words.hashes
+    for length, short in items.items():
+        first = {item.words[0] for item in short}
+        places = np.flatnonzero(np.isin(hashes[:max(len(hashes) - length + 1, 0)],
+                                        np.array(list(first), np.uint64)))
+        for item in short:
+            at = places
+            for i, word in enumerate(item.words):
+                at = at[hashes[at + i] == np.uint64(word)]
+            row = np.searchsorted(words.bounds, at, side="right") - 1
+            for r, place in zip(row.tolist(), at.tolist()):
+                near = hashes[max(words.bounds[r], place - 2 * _STEP):
+                              min(words.bounds[r + 1], place + length + 2 * _STEP)]
+                if place + length <= words.bounds[r + 1] and \
+                        2 * len(item.answer & set(near.tolist())) >= len(item.answer):
+                    yield r, item
+
+
 class _Items(NamedTuple):
     """Benchmark items ready for the search."""
-    names: list[int]
+    names: list[int | None]
     words: list[list[int]]       # word hashes
     answers: list[set[int]]
     known: np.ndarray            # sorted hashes of all telling words
@@ -151,13 +194,13 @@ class _Items(NamedTuple):
     vectors: np.ndarray          # items x latent dimensions, of length 1
 
 
-def _latent(docs: DataFrame, text: str, names: list[int], texts: list[str],
-            answers: list[str | None]) -> _Items | None:
-    def read(values: list[str | None]) -> list[list[int]]:
-        return [part.tolist() for _, w in _read(pa.array(values, pa.string()))
-                for part in np.split(w.hashes, w.bounds[1:-1])]
+def _hashes(values: list[str | None]) -> list[list[int]]:
+    return [part.tolist() for _, w in _read(pa.array(values, pa.string()))
+            for part in np.split(w.hashes, w.bounds[1:-1])]
+
 
-    words, answered = read(texts), read(answers)
+def _latent(docs: DataFrame, text: str, items: list[_Part]) -> _Items | None:
+    names, words = [i.name for i in items], [i.part for i in items]
     every = np.unique(np.array([x for w in words for x in w], np.uint64))
     if not len(every):
         return None
@@ -177,11 +220,11 @@ def _latent(docs: DataFrame, text: str, names: list[int], texts: list[str],
     known = np.unique(np.array([x for t in telling for x in t], np.uint64))
     weights = np.array([rarity[x] for x in known.tolist()])
 
-    items = np.zeros((len(names), len(known)))
+    matrix = np.zeros((len(names), len(known)))
     for i, (w, t) in enumerate(zip(words, telling)):
         own = np.searchsorted(known, np.array(t, np.uint64))
-        items[i, own] = [weights[j] * w.count(x) for j, x in zip(own, t)]
-    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-12)
+        matrix[i, own] = [weights[j] * w.count(x) for j, x in zip(own, t)]
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
     # One pass of the randomised decomposition: the corpus' term products times a random
     # matrix. The items themselves take part with the weight of all passages, so that each
@@ -206,14 +249,14 @@ def _latent(docs: DataFrame, text: str, names: list[int], texts: list[str],
 
     corpus = _total(docs, text, product, sketch.shape)
     energy = max(float(np.sum(sketch * corpus)) / rank, 1.0)
-    image = corpus + energy * items.T @ (items @ sketch)
+    image = corpus + energy * matrix.T @ (matrix @ sketch)
     core = sketch.T @ image
     values, turn = np.linalg.eigh((core + core.T) / 2)
     strong = values > 1e-9 * values.max()
     space = np.linalg.svd(image @ turn[:, strong] / np.sqrt(values[strong]), full_matrices=False)[0]
-    vectors = items @ space
+    vectors = matrix @ space
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return _Items(names, words, list(map(set, answered)), known, weights, space.astype(np.float32),
+    return _Items(names, [i.words for i in items], [i.answer for i in items], known, weights, space.astype(np.float32),
                   vectors.astype(np.float32))
 
 
@@ -242,20 +285,29 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
                overlap: float = 0.6, items_at_once: int = 500) -> DataFrame:
     """``docs`` plus ``leaks``, an array of the benchmark items in the text and their ``overlap``.
 
-    An item is found if a passage near it in the latent space holds, in order, at least the share
-    ``overlap`` of its words, and half of the words of its answer, if an ``answer`` column gives one.
-    Upper case and punctuation don't matter.
+    An item is found if a passage near a part of it in the latent space holds, in order, at least the
+    share ``overlap`` of the item's words, and half of the words of its answer, if an ``answer`` column
+    gives one. Items with fewer than three different words are found word for word only. Upper case
+    and punctuation don't matter, and in scripts without blanks each character is a word.
 
-    The benchmark is searched in parts of ``items_at_once``, which bounds what each task holds;
-    every part reads all documents. Items without words are never found, nor is anything in a null
-    text. An input column named ``leaks`` is replaced.
+    The benchmark is searched in groups of ``items_at_once`` parts of up to 60 words; every group reads
+    all documents. Items without words are never found, nor is anything in a null text. Texts may be
+    of any length, and repeated rows get equal results. An input column named ``leaks`` is replaced.
     """
     chosen = benchmark.select(F.col(item).cast("long"), F.col(item_text),
                               F.col(answer) if answer else F.lit(None).cast("string"))
     rows = sorted((tuple(r) for r in chosen.where(F.col(item_text).isNotNull()).toLocalIterator()),
                   key=lambda r: (r[0] is None, r[0] or 0, r[1]))
-    parts = [_latent(docs, text, *map(list, zip(*rows[at:at + items_at_once])))
-             for at in range(0, len(rows), items_at_once)]
+    named = list(zip([r[0] for r in rows], _hashes([r[1] for r in rows]),
+                     map(set, _hashes([r[2] for r in rows]))))
+    telling, short = [], {}
+    for item in named:
+        if len(set(item[1])) >= _LEAST:
+            telling += _parts(*item)
+        elif item[1]:
+            short.setdefault(len(item[1]), []).append(_Part(item[0], item[1], item[1], item[2]))
+    parts = [_latent(docs, text, telling[at:at + items_at_once])
+             for at in range(0, len(telling), items_at_once)]
 
     def compute(batch: pa.RecordBatch) -> list:
         leaks: list[list[dict]] = []
@@ -263,7 +315,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
             rows = [{} for _ in range(block.rows)]
             for items in filter(None, parts):
                 for row, found in zip(rows, _search(block, words, items, cosine, overlap)):
-                    row.update(found)
+                    row.update({name: max(share, row.get(name, 0)) for name, share in found.items()})
+            for row, item in _verbatim(words, short):
+                rows[row][item.name] = 1.0
             leaks += [[{"item_id": i, "overlap": s} for i, s in r.items()] for r in rows]
         return [leaks]
 

@@ -2,7 +2,8 @@
 
 Every two neighbouring lines form a window, so a repeated passage is found whole, wherever it
 begins and whatever stands around it. A window that another place holds too is known by the
-SHA-256 digest of its text; the first one stays.
+SHA-256 digest of its text. Its first place keeps all its lines, even those that a second window
+there repeats from elsewhere, so no passage is lost.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ def _merged(spans: str) -> Column:
             (a, b) -> struct(a.first as first, b.last as last))""")
 
 
+def _numbers(spans: Column) -> Column:
+    """The numbers of all lines in these spans."""
+    return F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"])))
+
+
 def _without(spans: Column) -> Column:
     """The text without the lines in these spans."""
     return F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.exists(
@@ -59,11 +65,13 @@ def drop_repeated_chunks(docs: DataFrame, long_line: int = 50, key: str = "doc_i
     """``key``, the cleaned ``text``, ``n_dropped_lines`` and ``dropped`` for each document.
 
     A passage of two or more lines with words, or of one line with at least ``long_line`` words,
-    stays at its first place in the order of keys and lines and goes everywhere else. ``dropped``
-    has the first and last line number of each removed passage.
+    stays at its first place in the order of keys and lines and goes everywhere else, but for lines
+    that are part of another passage's first place. ``dropped`` has the first and last line number of
+    each removed stretch.
 
     A null text stays null. Rows that are equal in key and text count as one document and are
-    cleaned alike. A null key sorts first.
+    cleaned alike. A null key sorts first. Texts may be of any length, and an empty table gives an
+    empty result.
     """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"),
                        F.col(text).alias("text"))
@@ -72,10 +80,14 @@ def drop_repeated_chunks(docs: DataFrame, long_line: int = 50, key: str = "doc_i
         F.min(F.struct("key", "print", "span")).alias("kept"), F.count("*").alias("n"))
         .where("n > 1").drop("n"), "first-windows")
     # The large joins are planned alike at every size, so that their cost can be foreseen.
-    gone = settled(windows.join(first.hint("merge"), "digest")
-                   .where(~F.struct("key", "print", "span").eqNullSafe(F.col("kept")))
-                   .groupBy("key", "print").agg(F.array_sort(F.collect_set("span")).alias("spans"))
-                   .select("key", "print", _merged("spans").alias("dropped")), "dropped-passages")
+    is_first = F.struct("key", "print", "span").eqNullSafe(F.col("kept"))
+    gone = settled(windows.join(first.hint("merge"), "digest").groupBy("key", "print").agg(
+        _numbers(F.collect_set(F.when(~is_first, F.col("span")))).alias("again"),
+        _numbers(F.collect_set(F.when(is_first, F.col("span")))).alias("stay"))
+        .withColumn("spans", F.transform(F.array_sort(F.array_except("again", "stay")),
+                                         lambda n: F.struct(n.alias("first"), n.alias("last"))))
+        .where(F.size("spans") > 0).select("key", "print", _merged("spans").alias("dropped")),
+        "dropped-passages")
     matched = rows.alias("r").join(gone.hint("merge").alias("g"), F.expr("r.key <=> g.key and r.print = g.print"),
                                    "left").select("r.key", "r.text", "g.dropped")
     return matched.select(

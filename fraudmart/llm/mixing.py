@@ -1,23 +1,23 @@
 """Mixing sources to target weights by balanced sampling.
 
-Each source gets a share of the mix, in whole copies of its documents plus a
-fraction. The fraction is drawn by the cube method: inclusion probabilities move
-along directions that keep the totals of words and of documents, until all but
-two documents of a group are in or out. The few that are left over from all
-groups are balanced again together, and only the last two are rounded.
+Each source gets a share of the mix, in whole copies of its documents plus a fraction. The
+fraction is drawn by the cube method: inclusion probabilities move along directions that keep the
+totals of words and of documents, until nearly all documents are in or out. The largest
+documents are settled first. What is left over when the last of them are rounded goes to the
+smaller ones, so the words that are missing in the end are those of a very small document.
 """
 
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.work import settled
-
 GROUP = 4096  # documents that are balanced together
+MOST_BROADCAST = 100_000  # sources that a table to be broadcast may have
 _SURE = 1e-9
 
 
@@ -46,13 +46,13 @@ def targets(sizes: list[int], weights: list[float], most: float = 3.0) -> list[f
     return given
 
 
-def balance(chances: list[float], sizes: list[int], seed: int, land: bool) -> list[float]:
-    """The chances after the flight: 0 or 1 but for two documents at most.
+def _flown(chances: list[float], sizes: list[int], draw: random.Random) -> list[float]:
+    """The chances after the flight and the landing: each is 0 or 1.
 
     Three open documents move at a time, in the direction that changes neither their number nor
-    their words. With ``land``, the last ones are rounded so that words stay nearest.
+    their words. The last two are rounded so that words stay nearest.
     """
-    draw, chances = random.Random(seed).random, list(chances)
+    chances = list(chances)
     waiting = [i for i, c in enumerate(chances) if _SURE < c < 1 - _SURE][::-1]
     active: list[int] = []
     while len(active) + len(waiting) >= 3:
@@ -62,7 +62,7 @@ def balance(chances: list[float], sizes: list[int], seed: int, land: bool) -> li
         way = (c - b, a - c, b - a) if not a == b == c else (1, -1, 0)
         up = min((1 - chances[i] if w > 0 else chances[i]) / abs(w) for i, w in zip(active, way) if w)
         down = min((chances[i] if w > 0 else 1 - chances[i]) / abs(w) for i, w in zip(active, way) if w)
-        step = up if draw() * (up + down) < down else -down
+        step = up if draw.random() * (up + down) < down else -down
         for i, w in zip(active, way):
             chances[i] += step * w
         for i in active:
@@ -70,13 +70,33 @@ def balance(chances: list[float], sizes: list[int], seed: int, land: bool) -> li
                 chances[i] = float(round(chances[i]))
         active = [i for i in active if 0 < chances[i] < 1]
     rest = active + waiting
-    if land and rest:
-        due = sum(chances[i] * sizes[i] for i in rest)
-        options = [[k >> j & 1 for j in range(len(rest))] for k in range(1 << len(rest))]
-        best = min(options, key=lambda o: abs(sum(x * sizes[i] for x, i in zip(o, rest)) - due))
-        for x, i in zip(best, rest):
-            chances[i] = float(x)
-    return chances
+    due = sum(chances[i] * sizes[i] for i in rest)
+    options = [[k >> j & 1 for j in range(len(rest))] for k in range(1 << len(rest))]
+    best = min(options, key=lambda o: abs(sum(x * sizes[i] for x, i in zip(o, rest)) - due))
+    for x, i in zip(best, rest):
+        chances[i] = float(x)
+    return [float(round(c)) for c in chances]
+
+
+def balance(chances: list[float], sizes: list[int], seed: int) -> list[float]:
+    """0 or 1 for each document, so that words and documents stay near their expected totals.
+
+    Documents of like size are settled together, the largest first. The difference that they
+    leave changes the chances of the next smaller ones.
+    """
+    draw, result, due = random.Random(seed), [float(round(c)) for c in chances], 0.0
+    open_ = sorted((i for i, c in enumerate(chances) if _SURE < c < 1 - _SURE), key=lambda i: -sizes[i])
+    for _, layer in groupby(open_, key=lambda i: sizes[i].bit_length()):
+        layer = list(layer)
+        size, chance = [sizes[i] for i in layer], [chances[i] for i in layer]
+        room = sum(s * (1 - c if due > 0 else c) for s, c in zip(size, chance))
+        part = min(abs(due) / room, 1.0) if room else 0.0
+        moved = [c + part * (1 - c) if due > 0 else c - part * c for c in chance]
+        taken = _flown(moved, size, draw)
+        due += sum(s * (c - t) for s, c, t in zip(size, chance, taken))
+        for i, t in zip(layer, taken):
+            result[i] = t
+    return result
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
@@ -89,8 +109,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     that times its words. ``size`` names a column of word counts to use instead of the text.
 
     The draw depends only on the documents, so a rerun takes the same ones. A document without
-    words has size 0 and may be taken or not. An empty table gives an empty result. The driver
-    sees one row for each source, as it does for any list of weights.
+    words has size 0 and may be taken or not. Repeated rows are documents of their own, and an empty
+    table gives an empty result. The driver sees one row for each source, as it does for any list of
+    weights. All columns pass through the draw, so leave out long texts and join them later. Input
+    columns named like an added one are replaced.
     """
     if size is None:
         docs = docs.withColumn("size", word_count(text))
@@ -105,44 +127,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
         [(i, r["source"], r["size"], g, min(most, g / r["size"]) if r["size"] else 0.0,
           -(-r["rows"] // GROUP)) for i, (r, g) in enumerate(zip(sources, goal))],
         "_source int, _name string, source_size long, target double, _ratio double, _groups long")
+    plan = F.broadcast(plan) if len(sources) <= MOST_BROADCAST else plan
 
-    # The driver holds the plan already, so it can go to every executor.
-    dealt = (docs.join(F.broadcast(plan), docs[source].eqNullSafe(plan["_name"])).drop("_name")
+    dealt = (docs.join(plan, docs[source].eqNullSafe(plan["_name"])).drop("_name")
              .withColumn("_order", F.xxhash64(key, "size"))
-             .withColumn("_group", F.pmod("_order", "_groups"))
-             .withColumn("_chance", F.col("_ratio") - F.floor("_ratio")).withColumn("_slot", F.lit(0)))
-    one_group = F.col("_groups") == 1
-
-    def fly(frame: pd.DataFrame) -> pd.DataFrame:
-        # Large documents are settled first, so that the last two are small ones.
-        frame = frame.sort_values(["size", "_order"], ascending=False, ignore_index=True)
-        chances = balance(frame["_chance"].tolist(), frame["size"].tolist(),
-                          int(frame["_group"].iloc[0]), bool((frame["_groups"] == 1).all()))
-        return frame.assign(_chance=chances, _slot=range(len(frame)))
-
-    flown = settled(dealt.groupBy("_source", "_group").applyInPandas(fly, dealt.schema), "mix-drawn")
-    is_open = (F.col("_chance") > 0) & (F.col("_chance") < 1)
-    left = flown.where(is_open & ~one_group).select(
-        "_source", "_group", "_slot", "size", "_chance", F.col("_group").alias("_pool"), "_groups")
-    decided = left.limit(0)
-    while left.head(1):
-        # The same flight over the leftovers of many groups, two from each.
-        left = left.withColumn("_pool", F.floor(F.col("_pool") / (GROUP // 2))).withColumn(
-            "_groups", F.ceil(F.col("_groups") / (GROUP // 2)))
-
-        def fly_again(frame: pd.DataFrame) -> pd.DataFrame:
-            frame = frame.sort_values(["size", "_group", "_slot"], ascending=False, ignore_index=True)
-            return frame.assign(_chance=balance(
-                frame["_chance"].tolist(), frame["size"].tolist(), int(frame["_pool"].iloc[0]),
-                bool((frame["_groups"] == 1).all())))
-
-        again = settled(left.groupBy("_source", "_pool").applyInPandas(fly_again, left.schema),
-                        "mix-leftovers")
-        decided, left = decided.union(again.where(~is_open)), again.where(is_open)
-
-    landed = flown.where(is_open & ~one_group).drop("_chance").join(
-        decided.select("_source", "_group", "_slot", "_chance"), ["_source", "_group", "_slot"])
-    every = flown.where(~is_open | one_group).unionByName(landed)
-    return every.withColumn("copies", (F.floor("_ratio") + F.col("_chance")).cast("int")).withColumn(
-        "taken", F.col("copies") * F.col("size")).drop(
-        "_source", "_ratio", "_groups", "_order", "_group", "_chance", "_slot")
+             .withColumn("_group", F.pmod("_order", "_groups")).withColumn("copies", F.lit(0)))
+
+    def draw(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("_order", ignore_index=True)
+        whole, chance = divmod(float(frame["_ratio"].iloc[0]), 1)
+        taken = balance([chance] * len(frame), frame["size"].tolist(), int(frame["_group"].iloc[0]))
+        return frame.assign(copies=[int(whole + t) for t in taken])
+
+    return (dealt.groupBy("_source", "_group").applyInPandas(draw, dealt.schema)
+            .withColumn("taken", F.col("copies") * F.col("size"))
+            .drop("_source", "_ratio", "_groups", "_order", "_group"))

@@ -207,10 +207,12 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
         "peer", F.when(F.col("count") >= least_peers, F.col("peer"))
         .when(F.col("total") >= least_peers, F.col("wide"))
         .otherwise(F.lit("all")).alias("judged_as")), "peer-groups")
-    used = peers.select(F.col("judged_as").alias("peer")).distinct()
+    used = settled(peers.select(F.col("judged_as").alias("peer")).distinct(), "peers-used")
     judged = settled(points.select(F.explode(F.array("peer", "wide", F.lit("all"))).alias("peer"), "x")
                      .join(used, "peer", "left_semi"), "peer-points")
-    enough = judged.groupBy("peer").count().where(F.col("count") >= 5 * len(FEATURES))
+    # One row for each group, written out so that the points stay where they are.
+    enough = settled(judged.groupBy("peer").count().where(F.col("count") >= 5 * len(FEATURES)),
+                     "peer-sizes")
     model = fit_peers(judged.join(enough.select("peer"), "peer", "left_semi"))
     known = settled(peers.join(model.withColumnRenamed("peer", "judged_as"), "judged_as")
                     .select("peer", "centre", "inverse"), "peer-lookup")

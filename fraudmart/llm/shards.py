@@ -44,12 +44,13 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, key: str = "doc_id",
     ``size`` is the text's UTF-8 bytes plus one, for a separator; a null text has no bytes.
     ``slot`` numbers the rows of a shard from 0 without gaps. All copies of a text are in one
     shard, unless they alone exceed a whole shard; then they are spread over several. An empty
-    table gives an empty result, and equal rows get slots of their own.
+    table gives an empty result, and equal rows get slots of their own. Input columns named like an
+    added one are replaced.
 
     Only totals of ``RANGES * PARTS`` cells reach the driver, whatever the size of the corpus.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    cells = docs.withColumns({
+    cells = docs.drop("shard", "slot").withColumns({
         "size": F.octet_length(content).cast("long") + 1, "text_crc32": F.crc32(content.cast("binary")),
     }).withColumns({
         "_range": F.shiftright("text_crc32", 32 - RANGES.bit_length() + 1).cast("int"),
@@ -69,9 +70,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, key: str = "doc_id",
     spark = docs.sparkSession
     places = spark.createDataFrame(
         totals[["_range", "_part", "shard", "before"]].astype(int).values.tolist(),
-        "_range int, _part int, shard int, before long")
+        "_range int, _part int, shard int, _before long")
     return (cells.withColumn("_row", F.expr(
         f"row_number() over (partition by _range, _part order by text_crc32, `{key}`)"))
         .join(F.broadcast(places), ["_range", "_part"])
-        .withColumn("slot", F.col("before") + F.col("_row") - 1)
-        .drop("_range", "_part", "_row", "before"))
+        .withColumn("slot", F.col("_before") + F.col("_row") - 1)
+        .drop("_range", "_part", "_row", "_before"))

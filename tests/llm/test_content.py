@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -111,6 +113,44 @@ def test_short_passages_go_whole_whatever_surrounds_them(spark):
         assert [tuple(s) for s in rows[i].dropped] == [(3, 2 + size)]
 
 
+def test_no_passage_is_lost(spark):
+    # One letter a line. Each passage stands somewhere in the input, and so in the output.
+    draw = random.Random(3)
+    texts = ["Q\nR", "P\nQ\nR", "P\nQ"]
+    texts += ["\n".join(draw.choices("ABCDEFGH", k=draw.randint(1, 9))) for _ in range(60)]
+    rows = drop_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows[:3]] == ["Q\nR", "P\nQ", ""]
+    pairs = lambda texts: Counter(p for t in texts for p in zip(t.split("\n"), t.split("\n")[1:]))
+    repeated = {p for p, n in pairs(texts).items() if n > 1}
+    assert repeated <= set(pairs(r.text for r in rows))
+    assert sum(r.n_dropped_lines for r in rows) > 100
+
+
+def test_copies_of_items_of_any_length_and_script_are_found(spark):
+    # Made-up items: very long, very short, of one word only, and without blanks.
+    items = [prose(900, 3000), "Quorbel Vantix", "zum " * 30, "".join(chr(0x4E00 + i * 37) for i in range(25)),
+             prose(901, 70), "tavrosk"]
+    texts = [prose(i, 150) for i in range(30)]
+    for i, item in enumerate(items):
+        texts[i] = texts[i][:200] + (item if i == 3 else f" {item} ") + texts[i][200:]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = with_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == {(i, i) for i in range(6)}
+
+
+def test_languages_without_blanks(spark):
+    # Two made-up languages that share a script and write whole texts as one word.
+    draw = random.Random(2)
+    scripts = {"xx": [chr(0x4E00 + i) for i in range(0, 60)], "yy": [chr(0x4E00 + i) for i in range(40, 100)]}
+    rows = [(i, "".join(draw.choices(scripts[lang], k=60)), lang) for i in range(40) for lang in scripts]
+    docs = spark.createDataFrame([(2 * i + (lang == "yy"), t, lang) for i, t, lang in rows],
+                                 "doc_id long, text string, lang string")
+    path = bpe.vocabulary("byte_bpe_multi_50k.tiktoken")
+    known, model = language.fit(docs.where("doc_id % 10 < 6"), path)
+    found = language.identify(docs.where("doc_id % 10 >= 6"), known, model, path).collect()
+    assert len(found) == 32 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_languages_held_out(spark):
     words = {"aa": ("the", "thing", "with", "other"), "bb": ("das", "nicht", "schon", "über"),
              "cc": ("où", "cette", "leçon", "deux")}
@@ -135,16 +175,17 @@ def test_targets_stop_at_the_limit():
     assert targets([0, 5], [1, 2]) == [0, 5] and targets([], []) == []
 
 
-def test_the_flight_keeps_both_totals():
-    sizes = [3 + (i * 7919) % 101 for i in range(500)]
-    after = balance([0.3] * 500, sizes, seed=1, land=False)
-    assert sum(0 < c < 1 for c in after) <= 2
-    assert abs(sum(after) - 150) < 1e-6
-    assert abs(sum(c * s for c, s in zip(after, sizes)) - 0.3 * sum(sizes)) < 1e-4
+def test_the_draw_keeps_both_totals():
+    sizes = [3 + (i * 7919) % 101 for i in range(500)] + [9000]
+    after = balance([0.3] * 501, sizes, seed=1)
+    assert set(after) == {0.0, 1.0}
+    assert abs(sum(c * s for c, s in zip(after, sizes)) - 0.3 * sum(sizes)) <= 3
+    even = balance([0.3] * 500, sizes[:500], seed=1)
+    assert abs(sum(even) - 150) <= 3
 
 
 def test_the_mix_meets_its_targets_and_repeats(spark, monkeypatch):
-    monkeypatch.setattr("fraudmart.llm.mixing.GROUP", 64)  # several levels of leftovers
+    monkeypatch.setattr("fraudmart.llm.mixing.GROUP", 64)  # several groups a source
     # A text that is longer than all others of its group can't be balanced by them.
     odd = [t for t in ODD if len(t or "") < 10_000]
     docs = documents(spark, [prose(i, 5 + i % 90) for i in range(3000)] + odd).withColumn(
