@@ -20,6 +20,14 @@ def _enveloped(docs: DataFrame, *names: str) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *names)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Enveloped rows with an ``id`` made of document id and text; those without an id come last."""
+    last = F.lit((1 << 63) - 1)
+    return _enveloped(docs, "text", "source").withColumn("id", F.struct(
+        F.coalesce("row.doc_id", last).alias("doc_id"), F.xxhash64("text").alias("text"))
+        .cast("struct<doc_id: long, text: long>"))  # as read back, so that one shuffle serves both
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and are no outliers of their language and source."""
     return quality.judge(_enveloped(docs, "text", "lang", "source")).where("kept").select("row.*")
@@ -31,10 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     Repeated rows count as one document; documents that share an id are told apart by their text,
     and those without an id come last.
     """
-    last = F.lit((1 << 63) - 1)
-    named = _enveloped(docs, "text").withColumn("id", F.struct(
-        F.coalesce("row.doc_id", last).alias("doc_id"), F.xxhash64("text").alias("text"))
-        .cast("struct<doc_id: long, text: long>"))  # as read back, so that one shuffle serves both
+    named = _named(docs)
     groups = simhash.near_duplicates(named, shingle=4, distance=4, key="id")
     first = groups.where("id = component_id").select("id")
     return named.drop("text").join(first, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
@@ -48,9 +53,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    mixed = mixing.mix(_enveloped(docs, "doc_id", "source", "text"), (1, 2, 3))
-    return mixed.where("copies > 0").select(
+    """Each document as often as the mix of sources takes it.
+
+    Only ids and sizes are mixed; the texts meet their number of copies afterwards. Repeated rows
+    count as one document.
+    """
+    named = _named(docs).withColumn("size", mixing.word_count())
+    copies = mixing.mix(named.select("id", "source", "size").dropDuplicates(["id"]), (1, 2, 3),
+                        key="id", size="size").where("copies > 0").select("id", "copies")
+    return named.select("id", "row").dropDuplicates(["id"]).join(copies, "id").select(
         "row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
