@@ -68,14 +68,15 @@ def insert_new(dim: DataFrame, staged: DataFrame, table: str,
 
 
 def build_dimension(spark: SparkSession, staged: DataFrame, table: str,
-                    default_create: dt.datetime | Column | None = None) -> DataFrame:
+                    default_create: dt.datetime | Column | None = None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """A dimension rebuilt by inserting staging into an empty target.
 
     Against an empty target every staged row is new, so this is
     :func:`insert_new` without the join (Spark cannot see that a target
     built at runtime is empty, and would shuffle both sides for nothing).
     """
-    return with_audit_columns(staged, table, default_create)
+    return with_audit_columns(staged, table, default_create, keep)
 
 
 def delete_missing(dim: DataFrame, keys: DataFrame, table: str, by: tuple[str, ...] = ()) -> DataFrame:

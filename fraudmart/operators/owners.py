@@ -18,16 +18,25 @@ OWNER_COLUMNS = ("card_num", "account_num", "valid_to", "client_id", "passport",
                  "phone", "passport_valid_to")
 
 
-def owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row per (card row, account row, client row) that chain together."""
-    accounts = accounts.select("account_num", "valid_to", "client")
+def owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
+           by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (card row, account row, client row) that chain together.
+
+    ``by`` names columns, such as the business date, that hold a state of the dimensions each.
+    """
+    accounts = accounts.select(*by, "account_num", "valid_to", F.col("client").alias("client_id"))
     clients = clients.select(
-        "client_id", F.col("passport_num").alias("passport"),
+        *by, "client_id", F.col("passport_num").alias("passport"),
         full_name().alias("fio"), "phone", "passport_valid_to")
-    return (cards.select("card_num", "account_num")
-            .join(accounts, "account_num")
-            .join(clients, F.col("client") == F.col("client_id"))
-            .select(*OWNER_COLUMNS))
+    return (cards.select(*by, "card_num", "account_num")
+            .join(accounts, [*by, "account_num"])
+            .join(clients, [*by, "client_id"])
+            .select(*by, *OWNER_COLUMNS))
+
+
+def owner_keys(owner_rows: DataFrame, by: tuple[str, ...] = ()) -> list[str]:
+    """The columns that join transactions to owners, who may differ from date to date."""
+    return [*[c for c in by if c in owner_rows.columns], "card_num"]
 
 
 def card_owners(transactions: DataFrame, owner_rows: DataFrame) -> DataFrame:

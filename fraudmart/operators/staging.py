@@ -61,10 +61,19 @@ def _drop_lines(raw: str, columns: tuple[str, ...]) -> Callable[[DataFrame], Out
     return outcome
 
 
+# What says when a row of an extract holds, if the extract has several states.
+STATE_COLUMNS = ("business_date", "known_from", "known_until")
+
+
+def _state(extract: DataFrame) -> dict[str, Column]:
+    return {c: F.col(c) for c in STATE_COLUMNS if c in extract.columns}
+
+
 def _extract(raw: str, renamed: dict[str, str]) -> Callable[[DataFrame], Outcome]:
     """Rows of a source extract; ``update_dt`` takes the source's ``create_dt``."""
     def outcome(extract: DataFrame) -> Outcome:
-        return Outcome(within_limits(RAW_LIMITS[raw]), {new: F.col(old) for new, old in renamed.items()},
+        columns = {new: F.col(old) for new, old in renamed.items()}
+        return Outcome(within_limits(RAW_LIMITS[raw]), columns | _state(extract),
                        {c: F.col(c) for c in extract.columns})
     return outcome
 
@@ -72,6 +81,7 @@ def _extract(raw: str, renamed: dict[str, str]) -> Callable[[DataFrame], Outcome
 def _cards(src_cards: DataFrame) -> Outcome:
     card = drop_last_char("card_num")
     columns = {"card_num": card, "account_num": F.col("account"), "update_dt": F.col("create_dt")}
+    columns |= _state(src_cards)
     return Outcome(~longer_than(card, 20) & ~longer_than("account", 20), columns, columns)
 
 

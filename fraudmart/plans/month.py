@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import full_name, ntz
-from fraudmart.operators import dimensions, evidence, owners, quality, report, rules, staging
+from fraudmart.operators import (
+    cleaning, dimensions, evidence, owners, quality, report, rules, staging)
 from fraudmart.operators.sequence import heavy_keys
 from fraudmart.plans import warehouse as wh
 from fraudmart.plans.inputs import (
@@ -297,6 +298,22 @@ def fraud_report(spark: SparkSession, folder: str,
     return month_report(staged_month(spark, folder, run_ts=run_ts))
 
 
+def report_after_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits that appear or vanish once blanks, case and repeated lines no longer matter."""
+    raw = staged_month(spark, folder)
+    clean = MonthBatch(spark, {n: cleaning.cleaned(rows, n) for n, rows in raw.inputs.items()})
+    run = wh.Run(spark, new_work_dir(spark, "cleaned"))
+    clean.transactions = run.write(cleaning.first_sent(
+        staging.stage_transactions(clean.inputs["txn_drops"])), FACT[0])
+    clean.heavy_cards = heavy_keys(clean.transactions, "card_num", "trans_date", "trans_id")
+    clean.blacklist = cleaning.as_stored(clean.blacklist, clean.clients)
+    hit = ("event_dt", "passport", "fio", "phone", "event_type")
+    counted = [month_report(batch).select(*hit, F.lit(n).alias("clean")) for n, batch in enumerate((raw, clean))]
+    return counted[0].union(counted[1]).groupBy(*hit).agg(
+        F.count_if(F.col("clean") == 0).alias("hits_raw"),
+        F.count_if(F.col("clean") == 1).alias("hits_clean")).where("hits_raw <> hits_clean")
+
+
 def fraud_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return report.hit_counts(fraud_report(spark, folder))
 
