@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudmart.llm.components import connected
+from fraudmart.operators.components import connected
 from fraudmart.llm.work import settled, with_batch_columns
 
 SEED = 42
