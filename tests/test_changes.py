@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from fraudmart.plans import changes, month
+from fraudmart.plans import changes, month, restatement
 from fraudmart.plans.reference_sql import reference_sql
 from tests.sql_check import INPUTS, as_multiset
 
@@ -123,3 +123,40 @@ def test_report_after_cleaning(spark, bank, folder):
     want = {k: (raw.get(k, 0), tidy.get(k, 0)) for k in raw | tidy if raw.get(k, 0) != tidy.get(k, 0)}
     found = {tuple(r)[:5]: tuple(r)[5:] for r in month.report_after_cleaning(spark, folder).collect()}
     assert want and found == want
+
+
+def test_restatements_add_up_to_the_report_of_what_has_come(spark, bank, folder):
+    found = restatement.late_transaction_restatement(spark, folder).collect()
+    assert any(r.restated_on > r.trans_day for r in found)
+    for name in INPUTS:
+        bank.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM raw_{name}")
+    bank.execute(f"""CREATE OR REPLACE TABLE once AS SELECT trans_id, min(business_date) AS came
+        FROM ({reference_sql('stage_transactions')}) GROUP BY ALL""")
+    bank.execute(f"""CREATE OR REPLACE TABLE dated AS SELECT DISTINCT s.* EXCLUDE business_date, o.came,
+        least(o.came, CAST(s.trans_date AS DATE)) AS day FROM ({reference_sql('stage_transactions')}) s
+        JOIN once o ON o.trans_id = s.trans_id AND o.came = s.business_date""")
+    for day, until in ((DAYS[3], DAYS[3]), (DAYS[3], DAYS[6]), (DAYS[20], DAYS[22]), (DAYS[29], DAYS[29])):
+        # The day's payments that have come by then, as if they were the day's own drop.
+        bank.execute(f"""CREATE OR REPLACE VIEW txn_drops AS SELECT trans_id AS transaction_id, trans_date,
+            CAST(amt AS VARCHAR) AS amount, card_num, oper_type, oper_result, terminal,
+            'transactions_{day:%d%m%Y}.txt' AS drop_file FROM dated
+            WHERE day = DATE '{day}' AND came <= DATE '{until}'""")
+        want = Counter(bank.execute(f"""SELECT event_type, passport, fio, phone
+            FROM ({reference_sql('nightly_report')}) WHERE business_date = DATE '{day}'""").fetchall())
+        total = Counter()
+        for r in found:
+            if r.trans_day == day and r.restated_on <= until:
+                total[tuple(r)[2:6]] += r.change
+        assert {k: n for k, n in total.items() if n} == dict(want)
+
+
+def test_a_withdrawn_hit_is_negative(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    # Made-up versions: the second one has lost a hit, the third one has none at all.
+    rows = [(day(1), day(1), "4", "p", "f", None, 2), (day(1), day(2), "4", "p", "f", None, 1),
+            (day(1), day(4), None, None, None, None, None), (day(2), day(2), "1", None, "f", "t", 1)]
+    found = restatement.differences(spark.createDataFrame(
+        rows, "trans_day date, restated_on date, event_type string, passport string, fio string, "
+              "phone string, hits long")).collect()
+    assert {(r.trans_day.day, r.restated_on.day, r.event_type): r.change for r in found} == {
+        (1, 1, "4"): 2, (1, 2, "4"): -1, (1, 4, "4"): -1, (2, 2, "1"): 1}
