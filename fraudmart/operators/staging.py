@@ -123,9 +123,17 @@ def split(rows: DataFrame, raw: str) -> Split:
     """The rows of :func:`staged` and :func:`set_aside` together, for one write."""
     outcome = OUTCOMES[raw](rows)
     judged = rows.withColumn("loads", outcome.loads)
-    names = {**outcome.staged, **outcome.aside}
-    values = [F.when(F.col("loads"), outcome.staged.get(n, F.lit(None)))
-              .otherwise(outcome.aside.get(n, F.lit(None))).alias(n) for n in names]
+
+    def value(name: str) -> Column:
+        one, other = outcome.staged.get(name), outcome.aside.get(name)
+        if one is None:
+            return F.when(~F.col("loads"), other)
+        if other is None:
+            return F.when(F.col("loads"), one)
+        # A value that both have is computed once for all rows.
+        return one if str(one) == str(other) else F.when(F.col("loads"), one).otherwise(other)
+
+    values = [value(n).alias(n) for n in {**outcome.staged, **outcome.aside}]
     return Split(judged.select("loads", *values), list(outcome.staged), list(outcome.aside))
 
 
