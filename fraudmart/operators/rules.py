@@ -104,16 +104,20 @@ def expired_account(transactions: DataFrame, owner_rows: DataFrame,
 
 def hop_pairs(transactions: DataFrame, terminals: DataFrame,
               split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
-              heavy: HeavyKeys | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+              heavy: HeavyKeys | None = None, carry: tuple[str, ...] = (),
+              listed_by: tuple[str, ...] = ()) -> DataFrame:
     """Successful transactions at known terminals, with the city and time of
     the card's previous such transaction.
 
     The ``carry`` columns of the transactions stay, each with its previous value in ``prev_<name>``.
+    ``listed_by`` names columns (such as the business date) that a transaction and its terminal's
+    line must share, though a card's sequence runs across them.
     """
-    listed = terminals.select(*by, F.col("terminal_id").alias("terminal"), "terminal_city")
+    place = [*by, *listed_by, "terminal"]
+    listed = terminals.select(*by, *listed_by, F.col("terminal_id").alias("terminal"), "terminal_city")
     joined = (_successful(transactions)
-              .select(*by, "trans_id", "trans_date", "card_num", "terminal", *carry)
-              .join(listed, [*by, "terminal"])
+              .select(*place, "trans_id", "trans_date", "card_num", *carry)
+              .join(listed, place)
               .select(*by, "trans_id", "card_num", "trans_date", "terminal_city", *carry))
     return with_lags(joined, [*by, "card_num"], "trans_date", ["trans_id", "terminal_city"],
                      [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date"),
@@ -122,12 +126,13 @@ def hop_pairs(transactions: DataFrame, terminals: DataFrame,
 
 def firing_hops(transactions: DataFrame, terminals: DataFrame, gap: str = "hour_field",
                 split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
-                heavy: HeavyKeys | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+                heavy: HeavyKeys | None = None, carry: tuple[str, ...] = (),
+                listed_by: tuple[str, ...] = ()) -> DataFrame:
     """The pairs of :func:`hop_pairs` that lie in two cities and less than an hour apart."""
     if gap not in GAPS:
         raise ValueError(f"gap must be one of {GAPS}, not {gap!r}")
     pairs = hop_pairs(transactions.where(F.col("card_num").isNotNull()), terminals,
-                      split_rows, by, heavy, carry)
+                      split_rows, by, heavy, carry, listed_by)
     close = (gap_hour_field("prev_trans_date", "trans_date") == 0 if gap == "hour_field"
              else seconds_between("prev_trans_date", "trans_date") < 3600)
     return pairs.where(F.col("prev_city").isNotNull() & F.col("terminal_city").isNotNull()
