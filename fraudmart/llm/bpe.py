@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from array import array
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,9 +24,16 @@ from pyspark.sql import types as T
 from fraudmart.llm.work import with_batch_columns
 
 # The pre-tokenizer's split pattern; merges never cross its pieces.
-PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_MEMO = 400_000  # pieces remembered by each worker
+_SHORT = "'s|'t|'re|'ve|'m|'ll|'d"
+_WORD = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
+_JOINED = f"{_SHORT}| ?(?:{_WORD})"
+PIECES = regex.compile(rf"{_JOINED}|\s+(?!\S)|\s+")
+# The same, with several blanks and what follows them in one: a text that ends among them has
+# them as one piece, and a longer one does not.
+UNITS = regex.compile(rf"{_JOINED}|\s+(?: (?:{_WORD})|[^\S ](?:{_SHORT}|{_WORD}))|\s+")
+BLANKS = regex.compile(r"\s*")
+_MEMO = 400_000  # short units remembered by each worker
+_SHORT_UNIT = 40
 _NEVER = 1 << 40
 
 
@@ -50,14 +58,12 @@ class PrefixCounter:
             left, right = map(to_bytes, merge.split(" ") if isinstance(merge, str) else merge)
             if self.rank.setdefault(left + right, rank) == rank:
                 self.halves[left + right] = left, right
-        self.longest = max(map(len, self.rank))
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") \
             if special else None
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, int, int]]] = {}
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._totals = _Totals(self)
+        self._known = _Steps(self)
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int, int]]:
         """The parts that stand at one end of a token while it is merged, each with the
@@ -89,107 +95,81 @@ class PrefixCounter:
             self._pairs[left, right] = known
         return known
 
-    def byte_prefixes(self, piece: bytes) -> list[int]:
+    def _byte_prefixes(self, piece: bytes) -> list[int]:
         """The token count of each prefix of one piece, from 0 bytes on."""
-        counts, last, rank = [0], [b""], self.rank
+        counts, last = [0], [b""]
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, -1, -1):
                 token = piece[start:end]
-                if token in rank and (not start or self.neighbours(last[start], token)):
+                if token in self.rank and (not start or self.neighbours(last[start], token)):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
         return counts
 
-    def prefixes(self, piece: str) -> tuple[int, ...]:
+    def _prefixes(self, piece: str) -> list[int]:
         """The token count of each non-empty prefix of one piece, by character."""
-        if (known := self._known.get(piece)) is None:
-            counts = self.byte_prefixes(piece.encode())
-            if len(counts) == len(piece) + 1:
-                known = tuple(counts[1:])
-            else:
-                known = tuple(counts[e] for e in accumulate(len(c.encode()) for c in piece))
-            if piece in ("'re", "'ve", "'ll"):  # cut short, the quote is a piece of its own
-                known = (1, 2, known[2])
-            if len(self._known) >= _MEMO:
-                self._known.clear()
-            self._known[piece] = known
-        return known
+        counts = self._byte_prefixes(piece.encode())
+        if piece in ("'re", "'ve", "'ll"):  # cut short, the quote is a piece of its own
+            return [1, 2, counts[3]]
+        if piece.isascii():
+            return counts[1:]
+        return [counts[e] for e in accumulate(len(c.encode()) for c in piece)]
+
+    def unit_steps(self, unit: str) -> bytes:
+        """By how much each character of a match of ``UNITS`` changes the token count."""
+        *blank, piece = PIECES.findall(unit)
+        counts = self._prefixes(piece)
+        if blank:
+            before = sum(self._prefixes(b)[-1] for b in blank)
+            run = BLANKS.match(unit).end()
+            counts = self._prefixes(unit[:run]) + [before + n for n in counts[run - len(unit):]]
+        return array("b", [b - a for a, b in pairwise([0, *counts])]).tobytes()
+
+    def _plain_steps(self, text: str) -> bytes:
+        return b"".join(map(self._known.__getitem__, UNITS.findall(text)))
+
+    def steps(self, text: str) -> bytes:
+        """By how much each character changes the token count, as signed bytes.
+
+        Tokens have at most 128 bytes, so a change always fits.
+        """
+        if not (self.special and self.special.search(text)):
+            return self._plain_steps(text)
+        parts = self.special.split(text)
+        found = []
+        for plain, special in zip(parts[::2], parts[1::2]):
+            # Until it is complete, a special token is ordinary text.
+            steps = self._plain_steps(plain + special[:-1])
+            partial = int(np.frombuffer(steps, np.int8)[len(plain):].sum())
+            found += [steps, array("b", [1 - partial]).tobytes()]
+        return b"".join([*found, self._plain_steps(parts[-1])])
 
-    def _segments(self, text: str) -> Iterable[str]:
-        """Ordinary text at even places, special tokens at odd ones."""
-        return self.special.split(text) if self.special and self.special.search(text) else (text,)
-
-    def _pieces(self, text: str) -> Iterator[tuple[str, bool]]:
-        for i, segment in enumerate(self._segments(text)):
-            if i % 2:
-                yield segment, True
-            else:
-                yield from ((p, False) for p in PIECES.findall(segment))
-
-    def count(self, text: str) -> int:
-        """The tokens of the whole text: the count at its last prefix."""
-        return sum(1 if i % 2 else sum(map(self._totals.__getitem__, PIECES.findall(segment)))
-                   for i, segment in enumerate(self._segments(text)))
-
-    def _walk(self, text: str) -> Iterator[tuple[int, list[int]]]:
-        """For each piece, the tokens before it and the counts at its prefixes."""
-        before, earlier, previous, plain = 0, 0, "", ""
-        for piece, special in self._pieces(text):
-            if special:
-                # Until it is complete, a special token is ordinary text.
-                partial = [self.count(plain + piece[:i]) for i in range(1, len(piece))]
-                start = before - self.count(plain)
-                yield before, [start + n for n in partial] + [before + 1]
-                before, previous, plain = before + 1, "", ""
-                continue
-            counts = [before + n for n in self.prefixes(piece)]
-            if previous.isspace() and piece[0].isspace():
-                # At the end of a text, one piece holds the whole run of blanks.
-                counts[0] = earlier + self.prefixes(previous + piece[0])[-1]
-            yield before, counts
-            earlier, before, previous = before, before + self.prefixes(piece)[-1], piece
-            if self.special:
-                plain += piece
-
-    def at_prefixes(self, text: str) -> list[int]:
-        """The token count of ``text[:i]`` for every i from 0 to its length."""
-        return [0, *chain.from_iterable(counts for _, counts in self._walk(text))]
-
-    def fitting(self, text: str, limit: int) -> int:
-        """The length of the longest prefix that has at most ``limit`` tokens."""
-        if self.special and self.special.search(text):
-            counts = self.at_prefixes(text)
-            return max(i for i, n in enumerate(counts) if n <= limit)
-        before, earlier, previous, best = 0, 0, "", 0
-        for match in PIECES.finditer(text):
-            piece, start = match[0], match.start()
-            if before > limit:
-                # One more character can fit here: a blank that joins the blanks before it.
-                joined = previous.isspace() and piece[0].isspace() and \
-                    earlier + self._totals[previous + piece[0]] <= limit
-                return start + 1 if joined else best
-            total = before + self._totals[piece]
-            best = match.end() if total <= limit else max(
-                [best, *(start + i for i, n in enumerate(self.prefixes(piece), 1)
-                         if before + n <= limit)])
-            earlier, before, previous = before, total, piece
-        return best
-
-
-class _Totals(dict):
-    """Whole-piece counts; a missing one is taken from the piece's last prefix."""
+
+class _Steps(dict):
+    """The steps of short units, which recur; those of long ones are computed each time."""
 
     def __init__(self, counter: PrefixCounter):
         super().__init__()
         self.counter = counter
 
-    def __missing__(self, piece: str) -> int:
-        if len(self) >= 2 * _MEMO:
-            self.clear()
-        counter = self.counter
-        self[piece] = total = counter.byte_prefixes(piece.encode())[-1]
-        return total
+    def __missing__(self, unit: str) -> bytes:
+        steps = self.counter.unit_steps(unit)
+        if len(unit) <= _SHORT_UNIT:
+            if len(self) >= _MEMO:
+                self.clear()
+            self[unit] = steps
+        return steps
+
+
+def prefix_counts(steps: bytes) -> np.ndarray:
+    """The token count of each prefix of a text, from the empty one on."""
+    return np.concatenate([[0], np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)])
+
+
+def longest_fit(counts: np.ndarray, limit: int) -> int:
+    """The length of the longest prefix that has at most ``limit`` tokens."""
+    return int(np.flatnonzero(counts <= limit)[-1])
 
 
 @lru_cache(maxsize=2)
@@ -203,27 +183,43 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 512, text: str = "text",
-                 every_prefix: bool = False) -> DataFrame:
-    """``docs`` plus ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fit_chars``.
+def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 512,
+                 text: str = "text") -> DataFrame:
+    """``docs`` plus ``n_bytes``, ``n_tokens``, ``over_limit``, ``fit_chars`` and ``token_steps``.
 
     ``fit_chars`` is the length of the longest prefix with at most ``limit`` tokens, where a text
-    has to be cut to fit. With ``every_prefix``, ``prefix_tokens`` holds the count at each length
-    from 0 on, so later questions need no encoding. Special tokens written out in a text count as
-    one token. A null text counts as an empty one; the whole of a long text is counted. An input
-    column with the name of a new one is replaced.
+    has to be cut to fit. ``token_steps`` has one signed byte for each character: the change that
+    it makes to the token count. :func:`fit_tokens` answers later questions from it.
+
+    Special tokens written out in a text count as one token. A null text counts as an empty one; the
+    whole of a long text is counted. An empty table gives an empty result, and repeated rows get equal
+    ones. An input column with the name of a new one is replaced.
     """
-    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("fit_chars", T.LongType())]
-    if every_prefix:
-        fields.append(T.StructField("prefix_tokens", T.ArrayType(T.IntegerType())))
+    fields = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("fit_chars", T.LongType()),
+                           T.StructField("token_steps", T.BinaryType())])
 
     def compute(batch: pa.RecordBatch) -> list:
         counter = counter_for(vocabulary_path)
-        texts = [t.as_py() or "" for t in batch.column(text)]
-        totals = [counter.count(t) for t in texts]
-        fits = [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, totals)]
-        return [totals, fits] + ([[counter.at_prefixes(t) for t in texts]] if every_prefix else [])
-
-    return with_batch_columns(docs, T.StructType(fields), compute).withColumns({
+        totals, fits, steps = [], [], []
+        for value in batch.column(text):
+            steps.append(counter.steps(value.as_py() or ""))
+            counts = prefix_counts(steps[-1])
+            totals.append(int(counts[-1]))
+            fits.append(longest_fit(counts, limit))
+        return [totals, fits, steps]
+
+    return with_batch_columns(docs, fields, compute).withColumns({
         "n_bytes": F.octet_length(F.coalesce(text, F.lit(""))).cast("long"),
         "over_limit": F.col("n_tokens") > limit})
+
+
+def fit_tokens(counted: DataFrame, limit: int) -> DataFrame:
+    """A result of :func:`count_tokens` with ``over_limit`` and ``fit_chars`` for another limit.
+
+    Neither texts nor vocabulary are read again.
+    """
+    def compute(batch: pa.RecordBatch) -> list:
+        return [[longest_fit(prefix_counts(s.as_py()), limit) for s in batch.column("token_steps")]]
+
+    fields = T.StructType([T.StructField("fit_chars", T.LongType())])
+    return with_batch_columns(counted, fields, compute).withColumn("over_limit", F.col("n_tokens") > limit)

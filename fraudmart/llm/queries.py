@@ -27,10 +27,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of each document, and how much of it fits 512 tokens."""
+    """Tokens of each document and at each prefix of it, and how much of it fits 512 tokens."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return bpe.count_tokens(docs, bpe.vocabulary("byte_bpe_50k.json"), 512).select(
-        "doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars")
+        "doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars", "token_steps")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fraudmart.llm.packing import best_fit, pack_tokens, unpack
 from tests.llm.texts import ODD, documents, prose
 
 PARTS = ["don't", "we'll", "  two", "\n\n x", "aaaaaaa", "é", "日本", "<|endoftext|>", "<|endof",
-         "'ve", "1234", "!!?", "\t\t", " ", "hello", " the", "-----", "'l", "ll"]
+         "'ve", "1234", "!!?", "\t\t", "\n", "\u3000", " ", "hello", " the", "-----", "'l", "ll"]
 
 
 @pytest.fixture(scope="module")
@@ -25,23 +25,25 @@ def test_every_prefix_matches_the_library(library):
     counter = bpe.PrefixCounter(bpe.vocabulary("byte_bpe_50k.json"))
     size = lambda text: len(library.encode(text, add_special_tokens=False).ids)
     draw = random.Random(3)
-    for _ in range(200):
+    for _ in range(600):
         text = "".join(draw.choices(PARTS, k=draw.randint(1, 7)))
         want = [size(text[:i]) for i in range(len(text) + 1)]
-        assert counter.at_prefixes(text) == want
-        assert counter.fitting(text, 4) == max(i for i, n in enumerate(want) if n <= 4)
+        assert bpe.prefix_counts(counter.steps(text)).tolist() == want, text
 
 
 def test_whole_texts_match_the_library(spark, library):
-    texts = ODD + [prose(1, 500), "<|endoftext|> and more"]
-    rows = bpe.count_tokens(documents(spark, texts), bpe.vocabulary("byte_bpe_50k.json"), 100,
-                            every_prefix=True).orderBy("doc_id").collect()
-    for r, text in zip(rows, texts):
-        text = text or ""
-        size = len(library.encode(text, add_special_tokens=False).ids)
-        assert (r.n_tokens, r.n_bytes, r.over_limit) == (size, len(text.encode()), size > 100)
-        assert len(r.prefix_tokens) == len(text) + 1 and r.prefix_tokens[-1] == size
-        assert r.prefix_tokens[r.fit_chars] <= 100
+    texts = ODD + [prose(1, 500), "<|endoftext|> and more", "日本語の文章には空白がない" * 300, "-" * 3000]
+    counted = bpe.count_tokens(documents(spark, texts), bpe.vocabulary("byte_bpe_50k.json"), 100)
+    for limit, result in ((100, counted), (7, bpe.fit_tokens(counted, 7))):
+        for r, text in zip(result.orderBy("doc_id").collect(), texts, strict=True):
+            text = text or ""
+            size = len(library.encode(text, add_special_tokens=False).ids)
+            assert (r.n_tokens, r.n_bytes, r.over_limit) == (size, len(text.encode()), size > limit)
+            counts = bpe.prefix_counts(r.token_steps)
+            assert len(counts) == len(text) + 1 and counts[-1] == size
+            assert r.fit_chars == max(i for i, n in enumerate(counts) if n <= limit)
+    none = documents(spark, ["x"]).limit(0)
+    assert bpe.count_tokens(none, bpe.vocabulary("byte_bpe_50k.json")).count() == 0
 
 
 def test_best_fit_matches_a_plain_search():
