@@ -12,7 +12,8 @@ import json
 import os
 from array import array
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ PIECES = regex.compile(rf"{_JOINED}|\s+(?!\S)|\s+")
 # them as one piece, and a longer one does not.
 UNITS = regex.compile(rf"{_JOINED}|\s+(?: (?:{_WORD})|[^\S ](?:{_SHORT}|{_WORD}))|\s+")
 BLANKS = regex.compile(r"\s*")
-_MEMO = 400_000  # short units remembered by each worker
+_MEMO = 800_000  # short units remembered by each worker
 _SHORT_UNIT = 40
+_CONTRACTED = frozenset(("'re", "'ve", "'ll"))
 _NEVER = 1 << 40
 
 
@@ -90,41 +92,46 @@ class PrefixCounter:
                 for a, made_a, used_a in self._edge(left, 1)
                 for b, made_b, used_b in self._edge(right, 0)
                 if (merge := self.rank.get(a + b)) is not None)
-            if len(self._pairs) >= 4 * _MEMO:
+            if len(self._pairs) >= 2 * _MEMO:
                 self._pairs.clear()
             self._pairs[left, right] = known
         return known
 
     def _byte_prefixes(self, piece: bytes) -> list[int]:
         """The token count of each prefix of one piece, from 0 bytes on."""
-        counts, last = [0], [b""]
+        counts, last, rank, pairs = [0], [b""], self.rank, self._pairs
+        # Only one token can be the last, so the order of the search is free. A short piece is
+        # often one token, or nearly; in a long one, tokens are short against what comes before.
+        short = len(piece) <= _SHORT_UNIT
         for end in range(1, len(piece) + 1):
-            for start in range(end - 1, -1, -1):
+            for start in range(end) if short else range(end - 1, -1, -1):
                 token = piece[start:end]
-                if token in self.rank and (not start or self.neighbours(last[start], token)):
+                if token in rank and (not start or (
+                        known if (known := pairs.get((last[start], token))) is not None
+                        else self.neighbours(last[start], token))):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
         return counts
 
     def _prefixes(self, piece: str) -> list[int]:
-        """The token count of each non-empty prefix of one piece, by character."""
+        """The token count of each prefix of one piece, by character, from 0 on."""
         counts = self._byte_prefixes(piece.encode())
-        if piece in ("'re", "'ve", "'ll"):  # cut short, the quote is a piece of its own
-            return [1, 2, counts[3]]
+        if piece in _CONTRACTED:  # cut short, the quote is a piece of its own
+            return [0, 1, 2, counts[3]]
         if piece.isascii():
-            return counts[1:]
-        return [counts[e] for e in accumulate(len(c.encode()) for c in piece)]
+            return counts
+        return [0, *(counts[e] for e in accumulate(len(c.encode()) for c in piece))]
 
     def unit_steps(self, unit: str) -> bytes:
         """By how much each character of a match of ``UNITS`` changes the token count."""
-        *blank, piece = PIECES.findall(unit)
+        *blank, piece = PIECES.findall(unit) if unit[:2].isspace() else [unit]
         counts = self._prefixes(piece)
         if blank:
             before = sum(self._prefixes(b)[-1] for b in blank)
             run = BLANKS.match(unit).end()
             counts = self._prefixes(unit[:run]) + [before + n for n in counts[run - len(unit):]]
-        return array("b", [b - a for a, b in pairwise([0, *counts])]).tobytes()
+        return array("b", map(sub, counts[1:], counts)).tobytes()
 
     def _plain_steps(self, text: str) -> bytes:
         return b"".join(map(self._known.__getitem__, UNITS.findall(text)))

@@ -13,7 +13,7 @@ from fraudmart.llm.packing import best_fit, pack_tokens, unpack
 from tests.llm.texts import ODD, documents, prose
 
 PARTS = ["don't", "we'll", "  two", "\n\n x", "aaaaaaa", "é", "日本", "<|endoftext|>", "<|endof",
-         "'ve", "1234", "!!?", "\t\t", "\n", "\u3000", " ", "hello", " the", "-----", "'l", "ll"]
+         "'ve", "1234", "!!?", "\t\t", "\n", "\u3000", "\x1c", "\x85", " ", "hello", " the", "-----", "'l", "ll"]
 
 
 @pytest.fixture(scope="module")
