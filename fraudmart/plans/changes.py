@@ -27,14 +27,14 @@ def _versions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def nightly_runs_with_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The report of every night, each with the owners as they stood on its date.
 
-    The dimensions are stored as of each business date.
+    The dimensions are stored with the dates between which each row held, so a row that never changes
+    is stored once, and ``nightly.dimension_states`` gives them as of each business date.
     """
     inputs = read_inputs(spark, folder)
     drops = {name: inputs[name] for name in DROP_KINDS}
     dates = drop_dates(*drops.values())
     root = root or new_work_dir(spark, "nightly_runs_with_changes")
-    extracts = {name: history.states(rows, dates) for name, rows in _versions(spark, folder).items()}
-    nightly.run_nightly(spark, drops, extracts, root, dates)
+    nightly.run_nightly(spark, drops, _versions(spark, folder), root, dates)
     return nightly.report_for(spark, root)
 
 

@@ -7,8 +7,12 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from fraudmart.plans import changes, month, restatement
+from fraudmart.operators import history
+from fraudmart.plans import changes, month, nightly, restatement
+from fraudmart.plans import warehouse as wh
+from fraudmart.plans.inputs import next_midnight
 from fraudmart.plans.reference_sql import reference_sql
 from tests.sql_check import INPUTS, as_multiset
 
@@ -160,3 +164,23 @@ def test_a_withdrawn_hit_is_negative(spark):
               "phone string, hits long")).collect()
     assert {(r.trans_day.day, r.restated_on.day, r.event_type): r.change for r in found} == {
         (1, 1, "4"): 2, (1, 2, "4"): -1, (1, 4, "4"): -1, (2, 2, "1"): 1}
+
+
+def test_dimensions_keep_an_unchanged_row_once(spark, bank, folder, scratch_dir):
+    changes.nightly_runs_with_changes(spark, folder, scratch_dir)
+    run_ts = {day: next_midnight(day) for day in DAYS}
+    for table, source, key in (("dim_cards", "src_cards", "substr(card_num, 1, length(card_num) - 1)"),
+                               ("dim_accounts", "src_accounts", "account"), ("dim_clients", "src_clients", "client_id")):
+        stored = wh.read(spark, scratch_dir, table)
+        given = bank.execute(f"""SELECT (SELECT count(*) FROM raw_{source})
+            + (SELECT count(*) FROM raw_{changes.CHANGES[source]})""").fetchone()[0]
+        assert stored.count() <= given
+        states = nightly.dimension_states(spark, scratch_dir, table, run_ts).cache()
+        for day in (DAYS[0], DAYS[14], DAYS[29]):
+            stand_on(bank, day)
+            want = bank.execute(f"SELECT {key} FROM {source}").fetchall()
+            aside = history.states(wh.read(spark, scratch_dir, table.replace("dim", "quarantine")), [day])
+            rows = states.where(F.col("business_date") == F.lit(day))
+            assert Counter(tuple(r) for r in rows.select(stored.columns[0]).union(
+                aside.select(aside.columns[0])).collect()) == Counter(want)
+        assert table != "dim_cards" or states.where("create_dt is null").isEmpty()
