@@ -184,3 +184,15 @@ def test_dimensions_keep_an_unchanged_row_once(spark, bank, folder, scratch_dir)
             assert Counter(tuple(r) for r in rows.select(stored.columns[0]).union(
                 aside.select(aside.columns[0])).collect()) == Counter(want)
         assert table != "dim_cards" or states.where("create_dt is null").isEmpty()
+
+
+def test_only_cards_with_late_payments_are_looked_at_again(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    # Made-up payments: card a has late ones on two dates, card b has none.
+    dated = spark.createDataFrame(
+        [("1", "a", day(1)), ("2", "a", day(2)), ("3", "a", day(4)), ("4", "b", day(1)), ("5", None, day(3))],
+        "trans_id string, card_num string, business_date date").withColumn("trans_day", F.lit(day(1)))
+    late = spark.createDataFrame([(day(1), "a", [day(4), day(2)])], "trans_day date, card_num string, late array<date>")
+    found = restatement.with_card_versions(dated, late).collect()
+    assert sorted((r.trans_id, r.restated_on.day) for r in found) == [
+        ("1", 1), ("1", 2), ("1", 4), ("2", 2), ("2", 4), ("3", 4), ("4", 1), ("5", 3)]
