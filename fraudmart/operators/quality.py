@@ -40,15 +40,21 @@ def duplicate_keys(dimensions: dict[str, DataFrame]) -> DataFrame:
 
 
 def repeated_transactions(txn_drops: DataFrame) -> DataFrame:
-    """Transaction ids on more than one raw row, with the drops they span."""
-    return (txn_drops.select("transaction_id", "drop_file",
-                             drop_date("drop_file").alias("business_date"))
+    """Transaction ids on more than one raw row, with the drops they span.
+
+    Nearly every id is new, so a task that reads the lines would only fill its memory with groups of
+    one. The lines are dealt out by id first, and the date is read from the files of repeated ids only.
+    """
+    return (txn_drops.select("transaction_id", "drop_file").repartition("transaction_id")
+            .groupBy("transaction_id", "drop_file").agg(F.count(F.lit(1)).alias("lines"))
             .groupBy("transaction_id")
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count_distinct("drop_file").alias("drops"),
-                 F.min("business_date").alias("first_drop"),
-                 F.max("business_date").alias("last_drop"))
-            .where(F.col("occurrences") > 1))
+            .agg(F.sum("lines").alias("occurrences"),
+                 F.count("drop_file").alias("drops"),
+                 F.collect_list("drop_file").alias("files"))
+            .where(F.col("occurrences") > 1)
+            .withColumn("days", F.transform("files", drop_date))
+            .select("transaction_id", "occurrences", "drops", F.array_min("days").alias("first_drop"),
+                    F.array_max("days").alias("last_drop")))
 
 
 def late_transactions(staged: DataFrame) -> DataFrame:
