@@ -63,8 +63,10 @@ def reconcile(spark: SparkSession, inputs: dict[str, DataFrame], root: str,
                                    "business_date date, table_name string, measure string, rows long")
     for staged, (source, rejected, fed) in LOADS.items():
         if staged in wh.DATED:
-            found = [inputs[source].groupBy(drop_date("drop_file").alias("business_date"))
-                     .agg(F.count(F.lit(1)).alias("rows")),
+            # Lines are counted by file first, so that a date is read from each name once.
+            files = inputs[source].groupBy("drop_file").agg(F.count(F.lit(1)).alias("lines"))
+            found = [files.groupBy(drop_date("drop_file").alias("business_date"))
+                     .agg(F.sum("lines").alias("rows")),
                      *[wh.rows_by_date(spark, root, t) for t in (staged, rejected, fed)]]
         else:
             found = [rows.agg(F.count(F.lit(1)).alias("rows")).select(every_date, "rows")
