@@ -47,10 +47,14 @@ def _earliest(business_date: str) -> F.Column:
 
 
 def first_arrivals(transactions: DataFrame) -> DataFrame:
-    """Each transaction once, as the drop of its earliest business date gave it."""
+    """Each transaction once, as the drop of its earliest business date gave it.
+
+    Few are repeated, so the rows go to their groups at once: to sort and fold them within each
+    task first would cost a second sort and save next to nothing.
+    """
     key = ("trans_id", "trans_date", "card_num")
     rest = ("business_date", "oper_result", "amt", "terminal")
-    return (transactions.groupBy(*key).agg(F.min(F.struct(*rest)).alias("first"))
+    return (transactions.select(*key, *rest).repartition(*key).groupBy(*key).agg(F.min(F.struct(*rest)).alias("first"))
             .select(*key, "first.*"))
 
 

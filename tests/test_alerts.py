@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from fraudmart.streaming.alerts import add_batch, current_alerts, find_alerts
+from fraudmart.streaming.alerts import (
+    add_batch, current_alerts, find_alerts, first_arrivals)
 
 STAGED = ("trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
           "amt decimal(18,2), oper_result string, terminal string, business_date date")
@@ -69,3 +70,8 @@ def test_a_busy_card_is_split(spark, terminals):
         [row(n, n, terminal="north" if n % 3 else "south") for n in range(200)], STAGED)
     whole, split = (found(find_alerts(rows, terminals, size)) for size in (1000, 20))
     assert whole == split and len(whole) == 133
+
+
+def test_transactions_are_dealt_out_before_they_are_sorted(spark):
+    plan = first_arrivals(spark.createDataFrame([row(1, 0)], STAGED))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rsplit("Exchange", 1)[-1]
