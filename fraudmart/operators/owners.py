@@ -75,7 +75,8 @@ def orphans(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
     """Transactions that reach no owner, with the first missing link.
 
     ``card`` when no card row has the card number, ``account`` when none of
-    the card's rows points at a known account, else ``client``.
+    the card's rows points at a known account, else ``client``. Each task holds its cards in
+    memory, and transactions pass by without being sorted.
     """
     client_keys = clients.select(F.col("client_id").alias("client")).distinct()
     account_links = (accounts.select("account_num", "client")
@@ -91,7 +92,7 @@ def orphans(transactions: DataFrame, cards: DataFrame, accounts: DataFrame,
                .when(~F.col("_account_found"), F.lit("account"))
                .when(~F.col("_owned"), F.lit("client")))
     return (transactions.select("trans_id", "business_date", "card_num")
-            .join(card_status, "card_num", "left")
+            .join(card_status.hint("shuffle_hash"), "card_num", "left")
             .withColumn("missing", missing)
             .where(F.col("missing").isNotNull())
             .select("trans_id", "business_date", "card_num", "missing"))
