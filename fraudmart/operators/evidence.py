@@ -20,15 +20,12 @@ PERSON = ("passport", "fio", "phone")
 PAYMENT = ("trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal")
 
 
-def _with_paid(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("paid", F.struct(*PAYMENT))
-
-
-def _steps(*paid: tuple[str, Column]) -> Column:
-    """Transactions in their order, each with the city that its rule compared."""
-    return F.array(*[F.struct(*[F.col(f"{name}.{c}").alias(c) for c in PAYMENT],
-                              city.cast("string").alias("terminal_city"))
-                     for name, city in paid]).alias("steps")
+def _step(names: dict[str, str | Column], city: Column) -> Column:
+    """A transaction, with the city that its rule compared. ``names`` says where its values are, if
+    not in the columns named like them."""
+    values = {c: names.get(c, c) for c in PAYMENT}
+    return F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(c) for c, v in values.items()],
+                    city.cast("string").alias("terminal_city"))
 
 
 def _earliest_steps() -> Column:
@@ -38,41 +35,46 @@ def _earliest_steps() -> Column:
     return F.min_by("steps", F.struct(*[x for k in keys for x in (k.isNull(), k)])).alias("steps")
 
 
-def payments_of_people(transactions: DataFrame, who: DataFrame,
-                       blacklist: DataFrame) -> dict[str, DataFrame]:
-    """For rules 1 and 2, every payment that qualifies, as ``steps`` of one, with its payer."""
-    paid = _with_paid(transactions.where(F.col("oper_result") == rules.SUCCESS)).select(
-        NIGHT, "card_num", "trans_date", "paid").join(who, "card_num")
-    shape = [NIGHT, *PERSON, _steps(("paid", F.lit(None)))]
-    return {
-        "invalid_passport": rules.flag_listed(paid, blacklist, (NIGHT,)).where(
-            F.col("blacklisted") | expired_before("passport_valid_to", "trans_date")).select(*shape),
-        "expired_account": paid.where(expired_before("valid_to", "trans_date")).select(*shape),
-    }
+def payments_of_people(transactions: DataFrame, who: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """For rules 1 and 2, every payment that qualifies, as ``steps`` of one, with its payer.
+
+    Both rules look at the same payments and owners, so these are joined once.
+    """
+    paid = transactions.where(F.col("oper_result") == rules.SUCCESS).select(NIGHT, *PAYMENT)
+    passport, account = (F.coalesce(expired_before(c, "trans_date"), F.lit(False))
+                         for c in ("passport_valid_to", "valid_to"))
+    met = F.array_compact(F.array(
+        F.when(F.col("blacklisted") | passport, EVENT_TYPES["invalid_passport"]),
+        F.when(account, EVENT_TYPES["expired_account"])))
+    return rules.listed_or(paid, who, blacklist, (NIGHT,), passport | account).select(
+        NIGHT, F.explode(met).alias("event_type"), *PERSON, F.array(_step({}, F.lit(None))).alias("steps"))
 
 
 def runs_of_cards(transactions: DataFrame, terminals: DataFrame,
                   heavy: HeavyKeys) -> dict[str, DataFrame]:
     """For rules 3 and 4, the ``steps`` of every pair and of every run of four that fires."""
-    rows = _with_paid(transactions)
-    hops = rules.firing_hops(rows, terminals, by=(NIGHT,), heavy=heavy, carry=("paid",))
-    probes = rules.firing_probes(rows, by=(NIGHT,), heavy=heavy, carry=("paid",))
-    none = F.lit(None)
+    hops = rules.firing_hops(transactions, terminals, by=(NIGHT,), heavy=heavy,
+                             carry=("trans_id", "amt", "terminal"))
+    probes = rules.firing_probes(transactions, by=(NIGHT,), heavy=heavy,
+                                 carry=("trans_id", "trans_date", "terminal"))
+    success = {"oper_result": F.lit(rules.SUCCESS)}
+    before = {c: f"prev_{c}" for c in ("trans_id", "trans_date", "amt", "terminal")}
+    earlier = [{c: f"{c}_{n}" for c in ("trans_id", "trans_date", "amt", "terminal")}
+               | {"oper_result": f"result_{n}"} for n in (3, 2, 1)]
     return {
-        "city_hop": hops.select(NIGHT, "card_num", _steps(
-            ("prev_paid", F.col("prev_city")), ("paid", F.col("terminal_city")))),
-        "amount_probing": probes.select(NIGHT, "card_num", _steps(
-            ("paid_3", none), ("paid_2", none), ("paid_1", none), ("paid", none))),
+        "city_hop": hops.select(NIGHT, "card_num", F.array(
+            _step(before | success, F.col("prev_city")), _step(success, F.col("terminal_city"))).alias("steps")),
+        "amount_probing": probes.select(NIGHT, "card_num", F.array(
+            *[_step(names, F.lit(None)) for names in [*earlier, {}]]).alias("steps")),
     }
 
 
-def _union(rows_by_rule: dict[str, DataFrame]) -> DataFrame:
-    parts = [rows.select(NIGHT, F.lit(EVENT_TYPES[rule]).alias("event_type"), *PERSON, "steps")
-             for rule, rows in rows_by_rule.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _with_cards(people: DataFrame, cards: dict[str, DataFrame], who: DataFrame) -> DataFrame:
+    """The hits of people, and those of cards with their owners."""
+    for rule, rows in cards.items():
+        people = people.unionByName(rows.join(who, "card_num").select(
+            NIGHT, F.lit(EVENT_TYPES[rule]).alias("event_type"), *PERSON, "steps"))
+    return people
 
 
 def report_evidence(transactions: DataFrame, terminals: DataFrame, who: DataFrame,
@@ -84,11 +86,11 @@ def report_evidence(transactions: DataFrame, terminals: DataFrame, who: DataFram
     transactions. ``position`` counts from 1, oldest first; the last one dates the hit. The
     report is dated the day after its night.
     """
-    people = {rule: rows.groupBy(NIGHT, *PERSON).agg(_earliest_steps())
-              for rule, rows in payments_of_people(transactions, who, blacklist).items()}
+    people = payments_of_people(transactions, who, blacklist).groupBy(
+        NIGHT, "event_type", *PERSON).agg(_earliest_steps())
     cards = runs_of_cards(transactions, terminals, heavy)
     cards["city_hop"] = cards["city_hop"].groupBy(NIGHT, "card_num").agg(_earliest_steps())
-    hits = _union(people | {rule: rows.join(who, "card_num") for rule, rows in cards.items()})
+    hits = _with_cards(people, cards, who)
     return hits.select(
         F.date_add(NIGHT, 1).alias("report_dt"),
         F.to_date(F.element_at("steps", -1)["trans_date"]).alias("event_dt"),
@@ -106,8 +108,7 @@ def involved_payments(transactions: DataFrame, terminals: DataFrame, who: DataFr
     """
     cards = runs_of_cards(transactions, terminals, heavy)
     cards["amount_probing"] = cards["amount_probing"].withColumn("steps", F.slice("steps", 1, 1))
-    rows = _union(payments_of_people(transactions, who, blacklist)
-                  | {rule: found.join(who, "card_num") for rule, found in cards.items()})
+    rows = _with_cards(payments_of_people(transactions, who, blacklist), cards, who)
     return rows.select(NIGHT, "event_type", *PERSON, F.explode("steps").alias("step")).select(
         NIGHT, "event_type", *PERSON, "step.trans_id", "step.trans_date", "step.amt")
 

@@ -67,6 +67,18 @@ def flag_listed(rows: DataFrame, blacklist: DataFrame, by: tuple[str, ...]) -> D
             .withColumn("blacklisted", F.coalesce("blacklisted", F.lit(False))))
 
 
+def listed_or(payments: DataFrame, owner_rows: DataFrame, blacklist: DataFrame,
+              by: tuple[str, ...], expired: F.Column) -> DataFrame:
+    """Payments with their owners, if the passport is ``blacklisted`` or something has ``expired``.
+
+    Only owners whose passport is on the list of any of the ``by`` values are looked up in their
+    own one, so most payments leave before that join moves them.
+    """
+    named = with_blacklist_flag(owner_rows, blacklist).withColumnRenamed("blacklisted", "_named")
+    rows = with_owners(payments, named).where(F.col("_named") | expired).drop("_named")
+    return flag_listed(rows, blacklist, by).where(F.col("blacklisted") | expired)
+
+
 def invalid_passport(transactions: DataFrame, owner_rows: DataFrame,
                      blacklist: DataFrame, by: tuple[str, ...] = (),
                      daily: DataFrame | None = None) -> DataFrame:
@@ -80,12 +92,12 @@ def invalid_passport(transactions: DataFrame, owner_rows: DataFrame,
     may pass in :func:`daily_first_success` computed once for rules 1 and 2.
     """
     daily = daily if daily is not None else daily_first_success(transactions, by)
+    expired_ts = _first_after("passport_valid_to")
     if by:
-        rows = flag_listed(with_owners(daily, owner_rows), blacklist, by)
+        rows = listed_or(daily, owner_rows, blacklist, by, expired_ts.isNotNull())
     else:
         rows = daily.join(with_blacklist_flag(owner_rows, blacklist), "card_num")
-    ts = F.when(F.col("blacklisted"), F.col("first_ts")).otherwise(
-        _first_after("passport_valid_to"))
+    ts = F.when(F.col("blacklisted"), F.col("first_ts")).otherwise(expired_ts)
     return _per_person(rows.where(F.col("blacklisted") | ts.isNotNull()), ts, by)
 
 
@@ -116,9 +128,9 @@ def hop_pairs(transactions: DataFrame, terminals: DataFrame,
     place = [*by, *listed_by, "terminal"]
     listed = terminals.select(*by, *listed_by, F.col("terminal_id").alias("terminal"), "terminal_city")
     joined = (_successful(transactions)
-              .select(*place, "trans_id", "trans_date", "card_num", *carry)
+              .select(*dict.fromkeys([*place, "trans_id", "trans_date", "card_num", *carry]))
               .join(listed, place)
-              .select(*by, "trans_id", "card_num", "trans_date", "terminal_city", *carry))
+              .select(*dict.fromkeys([*by, "trans_id", "card_num", "trans_date", "terminal_city", *carry])))
     return with_lags(joined, [*by, "card_num"], "trans_date", ["trans_id", "terminal_city"],
                      [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date"),
                       *[Lag(f"prev_{c}", c) for c in carry]], split_rows, heavy)
@@ -169,11 +181,11 @@ def card_lags(transactions: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
     Rows are ordered by time (NULL last), then id; NULL cards form one card. The ``carry`` columns
     stay, with their three previous values in ``<name>_1`` to ``<name>_3``.
     """
-    rows = transactions.select(*by, "trans_id", "card_num", "trans_date", "amt", "oper_result",
-                               *carry)
+    rows = transactions.select(*dict.fromkeys([
+        *by, "trans_id", "card_num", "trans_date", "amt", "oper_result", *carry]))
+    lags = dict.fromkeys([*CARD_LAGS, *[Lag(f"{c}_{n}", c, n) for c in carry for n in (1, 2, 3)]])
     return with_lags(rows, [*by, "card_num"], "trans_date", ["trans_id", "amt", "oper_result"],
-                     [*CARD_LAGS, *[Lag(f"{c}_{n}", c, n) for c in carry for n in (1, 2, 3)]],
-                     split_rows, heavy)
+                     list(lags), split_rows, heavy)
 
 
 def firing_probes(transactions: DataFrame, pattern: tuple[str, str, str, str] = PROBING_PATTERN,
