@@ -55,7 +55,8 @@ def runs_of_cards(transactions: DataFrame, terminals: DataFrame,
     """For rules 3 and 4, the ``steps`` of every pair and of every run of four that fires."""
     hops = rules.firing_hops(transactions, terminals, by=(NIGHT,), heavy=heavy,
                              carry=("trans_id", "amt", "terminal"))
-    probes = rules.firing_probes(transactions, by=(NIGHT,), heavy=heavy,
+    probes = rules.firing_probes(rules.maybe_probed(transactions, by=(NIGHT,), heavy=heavy),
+                                 by=(NIGHT,), heavy=heavy,
                                  carry=("trans_id", "trans_date", "terminal"))
     success = {"oper_result": F.lit(rules.SUCCESS)}
     before = {c: f"prev_{c}" for c in ("trans_id", "trans_date", "amt", "terminal")}

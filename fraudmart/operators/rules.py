@@ -5,18 +5,24 @@ Each rule returns ``event_ts, passport, fio, phone`` (rules 3 and 4 also keep
 the successful transactions to one row per (card, day) with a partial
 aggregate; that shrinks a very busy card to a handful of rows before any join
 shuffles it. Rules 3 and 4 compare consecutive transactions of one card and
-use the skew-safe :func:`fraudmart.operators.sequence.with_lags`.
+use the skew-safe :func:`fraudmart.operators.sequence.with_lags`. They look
+terminals up in memory, and leave out cards that can't have been probed, so that
+transactions are moved and sorted once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import (
     expired_before, gap_hour_field, midnight, seconds_between)
+from fraudmart.operators.components import settled
 from fraudmart.operators.owners import card_owners, with_blacklist_flag, with_owners
-from fraudmart.operators.sequence import DEFAULT_SPLIT_ROWS, HeavyKeys, Lag, with_lags
+from fraudmart.operators.sequence import (
+    DEFAULT_SPLIT_ROWS, MAX_BROADCAST_ROWS, HeavyKeys, Lag, with_lags)
 
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
@@ -114,6 +120,31 @@ def expired_account(transactions: DataFrame, owner_rows: DataFrame,
     return _per_person(rows.where(ts.isNotNull()), ts, by)
 
 
+def at_terminals(payments: DataFrame, listed: DataFrame, dates: list[str],
+                 most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Payments with the ``terminal_city`` of each line that ``listed`` has for their ``terminal``.
+
+    A line must also share the payment's ``dates`` column, if one is named. Terminals rarely move, so a
+    city is kept once with all its dates, and payments stay where they are while they look it up.
+    Only with more than ``most`` such cities are both sides moved.
+    """
+    if len(dates) > 1:
+        return payments.join(listed, [*dates, "terminal"])
+    cities = listed
+    if dates:
+        line = [*dates, "terminal", "terminal_city"]
+        # A line that comes n times has copies 1 to n.
+        copies = listed.groupBy(*line).agg(F.count(F.lit(1)).alias("n")).select(
+            *line, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+        cities = copies.groupBy("terminal", "terminal_city", "copy").agg(
+            F.collect_set(*dates).alias("_dates")).drop("copy")
+    cities = settled(cities, "terminal-cities")
+    if cities.count() > most:
+        return payments.join(listed, [*dates, "terminal"])
+    found = payments.join(F.broadcast(cities), "terminal")
+    return found.where(F.array_contains("_dates", F.col(*dates))).drop("_dates") if dates else found
+
+
 def hop_pairs(transactions: DataFrame, terminals: DataFrame,
               split_rows: int = DEFAULT_SPLIT_ROWS, by: tuple[str, ...] = (),
               heavy: HeavyKeys | None = None, carry: tuple[str, ...] = (),
@@ -127,9 +158,9 @@ def hop_pairs(transactions: DataFrame, terminals: DataFrame,
     """
     place = [*by, *listed_by, "terminal"]
     listed = terminals.select(*by, *listed_by, F.col("terminal_id").alias("terminal"), "terminal_city")
-    joined = (_successful(transactions)
-              .select(*dict.fromkeys([*place, "trans_id", "trans_date", "card_num", *carry]))
-              .join(listed, place)
+    payments = _successful(transactions).select(
+        *dict.fromkeys([*place, "trans_id", "trans_date", "card_num", *carry]))
+    joined = (at_terminals(payments, listed, [*dict.fromkeys(place[:-1])])
               .select(*dict.fromkeys([*by, "trans_id", "card_num", "trans_date", "terminal_city", *carry])))
     return with_lags(joined, [*by, "card_num"], "trans_date", ["trans_id", "terminal_city"],
                      [Lag("prev_city", "terminal_city"), Lag("prev_trans_date", "trans_date"),
@@ -205,6 +236,37 @@ def firing_probes(transactions: DataFrame, pattern: tuple[str, str, str, str] =
         & (seconds_between("trans_date_3", "trans_date") <= max_span))
 
 
+def maybe_probed(transactions: DataFrame, pattern: tuple[str, str, str, str] = PROBING_PATTERN,
+                 max_span: int = PROBING_MAX_SPAN, split_rows: int = DEFAULT_SPLIT_ROWS,
+                 by: tuple[str, ...] = (), heavy: HeavyKeys | None = None,
+                 most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """All transactions of the cards for which :func:`firing_probes` may find something.
+
+    The commonest result of ``pattern`` is looked at alone. Its rows in a firing run also follow one
+    another among the card's rows with that result, with falling amounts and within ``max_span``.
+    Rejections are rare, so few rows are sorted to find these cards. With more than ``most`` of them,
+    all transactions stay.
+    """
+    result, times = Counter(pattern).most_common(1)[0]
+    if times == 1:
+        return transactions
+    keys = [*by, "card_num"]
+    alike = transactions.where((F.col("oper_result") == result) & F.col("card_num").isNotNull()).select(
+        *keys, "trans_id", "trans_date", "amt")
+    amounts = ["amt", *[f"amt_{n}" for n in range(1, times)]]
+    runs = with_lags(alike, keys, "trans_date", ["trans_id", "amt"],
+                     [*[Lag(name, "amt", n) for n, name in enumerate(amounts) if n],
+                      Lag("first_date", "trans_date", times - 1)], split_rows, heavy)
+    for later, earlier in zip(amounts, amounts[1:]):
+        runs = runs.where(F.col(earlier) > F.col(later))
+    found = settled(runs.where(seconds_between("first_date", "trans_date") <= max_span).select(
+        *[F.col(k).alias(f"_{k}") for k in keys]).distinct(), "probed-cards")
+    if found.count() > most:
+        return transactions
+    return transactions.join(
+        F.broadcast(found), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+
+
 def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
                    pattern: tuple[str, str, str, str] = PROBING_PATTERN,
                    max_span: int = PROBING_MAX_SPAN,
@@ -217,7 +279,8 @@ def amount_probing(transactions: DataFrame, owner_rows: DataFrame,
     ``max_span`` seconds after the first. Every firing fourth transaction is a
     row (overlapping runs each fire), joined to the card's owners.
     """
-    found = (firing_probes(transactions, pattern, max_span, split_rows, by, heavy)
+    rows = maybe_probed(transactions, pattern, max_span, split_rows, by, heavy)
+    found = (firing_probes(rows, pattern, max_span, split_rows, by, heavy)
              .select(*by, F.col("trans_date").alias("event_ts"), "card_num"))
     return (with_owners(found, owner_rows)
             .select(*by, "event_ts", "card_num", "passport", "fio", "phone"))

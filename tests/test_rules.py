@@ -5,7 +5,9 @@ cast."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +114,50 @@ def test_per_date_runs_match_single_runs(spark, batch):
                                      batch.blacklist).collect()]
     assert per_day == Counter([(day, e, p) for day in (dt.date(2021, 3, 1), dt.date(2021, 3, 2))
                                for e, p in single])
+
+
+DAY1, DAY2 = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+# An invented list of two dates: t1 moves, t2 is listed twice, t3 has no city and goes, and one has no id.
+LISTED = [(DAY1, "t1", "A"), (DAY2, "t1", "B"), (DAY1, "t2", "C"), (DAY1, "t2", "C"), (DAY1, "t2", "D"),
+          (DAY2, "t2", "C"), (DAY1, "t3", None), (DAY1, None, "E")]
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_payments_find_every_line_of_their_terminal(spark, most):
+    listed = spark.createDataFrame(LISTED, "business_date date, terminal string, terminal_city string")
+    paid = [(d, t) for d in (DAY1, DAY2, None) for t in ("t1", "t2", "t3", "t4", None)]
+    payments = spark.createDataFrame(paid, "business_date date, terminal string")
+    got = rules.at_terminals(payments, listed, ["business_date"], most).select(
+        "business_date", "terminal", "terminal_city")
+    assert Counter(map(tuple, got.collect())) == Counter(r for r in LISTED if r[1])
+
+
+def test_payments_are_not_moved_to_look_up_terminals(spark):
+    terminals = spark.createDataFrame([(DAY1, "t1", "A")], "business_date date, terminal_id string, terminal_city string")
+    paid = spark.createDataFrame([(DAY1, "1", bank.ts("2021-03-01 10:00:00"), "c", "SUCCESS", "t1")],
+                                 "business_date date, trans_id string, trans_date timestamp_ntz, card_num string, "
+                                 "oper_result string, terminal string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rules.hop_pairs(paid, terminals, by=("business_date",))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("pattern", [rules.PROBING_PATTERN, rules.PROBING_SUCCESS_LAST,
+                                     ("SUCCESS", "REJECT", "SUCCESS", "REJECT")])
+def test_cards_that_may_be_probed_are_all_kept(spark, pattern):
+    # Made-up cards: c0 to c199 have six transactions in a few minutes, with amounts that often fall.
+    draw = random.Random(7)
+    rows = [(f"{card}-{n}", f"c{card}" if card else None, bank.ts("2021-03-01 10:00:00")
+             + dt.timedelta(seconds=150 * n + draw.randrange(300)),
+             Decimal(draw.randrange(1, 9) + 9 * (6 - n)), draw.choice(["SUCCESS", "REJECT", "REJECT", None]))
+            for card in range(200) for n in range(6)]
+    tx = spark.createDataFrame(rows, "trans_id string, card_num string, trans_date timestamp_ntz, "
+                                     "amt decimal(18,2), oper_result string")
+    kept = rules.maybe_probed(tx, pattern)
+    fired = [sorted(r["trans_id"] for r in rules.firing_probes(t, pattern).collect()) for t in (tx, kept)]
+    assert fired[0] and fired[0] == fired[1]
+    assert kept.count() < tx.count() == rules.maybe_probed(tx, pattern, most=0).count()
